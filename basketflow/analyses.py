@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.plans import activity as act
-from basketflow.plans import approx, conversion, engagement, quality, revenue, timing
+from basketflow.plans import approx, conversion, engagement, jobs, landing, quality, revenue, timing
 from basketflow.sources import tables as t
 
 
@@ -193,3 +193,49 @@ def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_engagement_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.sampled_engagement_estimate(t.activity(spark, data_dir), t.products(spark, data_dir))
+
+
+# Landing folder
+def split_activity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.split_activity_lines(t.raw_lines(spark, data_dir))
+
+
+def parse_transaction_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.parse_transaction_csv_lines(t.raw_lines(spark, data_dir))
+
+
+def landing_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.landing_file_summary(t.raw_lines(spark, data_dir))
+
+
+def landing_activity_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.landing_activity_ingest(t.raw_lines(spark, data_dir))
+
+
+def landing_transaction_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.landing_transaction_ingest(t.raw_lines(spark, data_dir))
+
+
+def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.load_catalog(t.raw_lines(spark, data_dir))
+
+
+def parse_error_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.parse_error_count(t.raw_lines(spark, data_dir))
+
+
+# The four batch jobs, from the landing folder
+def engaged_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.engaged_users_job(t.raw_lines(spark, data_dir))
+
+
+def conversion_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.conversion_report_job(t.raw_lines(spark, data_dir))
+
+
+def peak_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.peak_hour_job(t.raw_lines(spark, data_dir))
+
+
+def product_revenue_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.product_revenue_report_job(t.raw_lines(spark, data_dir))

@@ -242,3 +242,9 @@ SELECT user_id, category AS top_category, n AS top_rows,
 FROM uc
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, category) = 1
 """
+
+
+def write_deduplicated_activity(activity: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Writes the activity log with each event once, as Parquet."""
+    dedupe_activity(activity).write.mode(mode).parquet(path)
+    return path

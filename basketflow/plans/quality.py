@@ -193,3 +193,20 @@ SELECT * FROM (
   FROM (SELECT DISTINCT * FROM shop_transactions))
 WHERE product_id IS NOT NULL AND revenue IS NOT NULL AND transaction_ts IS NOT NULL
 """
+
+
+def run_transaction_quarantine(
+    transactions: DataFrame, accepted_path: str, quarantine_path: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """Writes usable rows and set-aside rows (all columns plus reason); returns counts per reason."""
+    classified = classify_transactions(transactions)
+    classified.where(F.col("reason").isNull()).drop("reason").write.mode(mode).parquet(accepted_path)
+    classified.where(F.col("reason").isNotNull()).write.mode(mode).parquet(quarantine_path)
+    spark = transactions.sparkSession
+    return spark.read.parquet(quarantine_path).groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def write_typed_transactions(transactions: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Writes the typed transaction table; returns one row with the rejected-row count."""
+    typed_transactions(transactions).write.mode(mode).parquet(path)
+    return typed_transaction_rejects(transactions)
