@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.plans import activity as act
-from basketflow.plans import approx, conversion, engagement, jobs, landing, quality, revenue, timing
+from basketflow.plans import approx, conversion, engagement, jobs, landing, models, quality, revenue, timing
 from basketflow.sources import tables as t
 
 
@@ -239,3 +239,12 @@ def peak_hour_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_revenue_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.product_revenue_report_job(t.raw_lines(spark, data_dir))
+
+
+# Behaviour models
+def user_behavior_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.user_behavior_segments(t.activity(spark, data_dir), t.transactions(spark, data_dir))
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.purchase_propensity(t.activity(spark, data_dir), t.transactions(spark, data_dir))
