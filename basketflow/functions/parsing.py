@@ -18,15 +18,10 @@ PLAIN_DECIMAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Only ASCII digits, at least one.
 DIGITS_RE = r"^[0-9]+\z"
 
-# Lenient purchase-time shape read by the peak-hour analyses: any day 01-31 in
-# any month, hour 00-23 or 24 (only as 24:00:00, read as hour 0).
-LENIENT_TIME_RE = (
-    r"^([0-9]{4})-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) "
-    r"([01][0-9]|2[0-3]|24):([0-5][0-9]):([0-5][0-9])\z"
-)
-
-# Strict shape `yyyy-MM-dd HH:mm:ss`; the calendar check is done separately.
-STRICT_TIME_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
+# Shape of `yyyy-MM-dd HH:mm:ss`: digits at fixed positions, nothing around.
+# Once a text has this shape its parts sit at fixed offsets, so they are cut
+# with substring and range-checked as integers (cheaper than regex groups).
+TIME_SHAPE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # One CSV field: a quoted field (doubled quotes inside, optional closing quote
 # and trailing characters up to the next comma) or an unquoted run of
@@ -78,40 +73,45 @@ def digits_to_long(c: Column | str) -> Column:
     return F.when(is_digits(c), c.try_cast("bigint"))
 
 
+def _time_parts(c: Column) -> tuple[Column, ...]:
+    """(shaped, year, month, day, hour, minute, second) of a `yyyy-MM-dd HH:mm:ss` text."""
+    shaped = F.coalesce(c.rlike(TIME_SHAPE_RE), F.lit(False))
+
+    def part(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).try_cast("int")
+
+    return shaped, part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)
+
+
 def lenient_hour(c: Column | str) -> Column:
     """Hour of day of a lenient `yyyy-MM-dd HH:mm:ss` text, else null.
 
     Accepts day 01-31 in every month and `24:00:00` (hour 0); rejects year
     0000 and anything before or after the pattern.
     """
-    c = _col(c)
-    hh = F.regexp_extract(c, LENIENT_TIME_RE, 4)
+    shaped, year, month, day, hour, minute, second = _time_parts(_col(c))
     ok = (
-        F.coalesce(c.rlike(LENIENT_TIME_RE), F.lit(False))
-        & (F.substring(c, 1, 4) != F.lit("0000"))
-        & ((hh != F.lit("24")) | (F.substring(c, 15, 5) == F.lit("00:00")))
+        shaped
+        & (year > 0)
+        & month.between(1, 12)
+        & day.between(1, 31)
+        & (minute <= 59)
+        & (second <= 59)
+        & ((hour <= 23) | ((hour == 24) & (minute == 0) & (second == 0)))
     )
-    return F.when(ok, (hh.cast("int") % F.lit(24)).cast("int"))
+    return F.when(ok, (hour % F.lit(24)).cast("int"))
 
 
 def strict_timestamp(c: Column | str) -> Column:
     """Exact `yyyy-MM-dd HH:mm:ss` naming a real date and time, as TIMESTAMP_NTZ.
 
-    Built from the parsed parts with ``try_make_timestamp_ntz`` so no time
-    zone or daylight-saving rule can shift or reject a value.
+    Built from the parsed parts with ``try_make_timestamp_ntz`` (null for a
+    day the month does not have), so no time zone or daylight-saving rule
+    can shift or reject a value.
     """
-    c = _col(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, STRICT_TIME_RE, i).cast("int")
-
-    shaped = F.coalesce(c.rlike(STRICT_TIME_RE), F.lit(False)) & (
-        F.substring(c, 1, 4) != F.lit("0000")
-    )
-    return F.when(
-        shaped,
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    shaped, year, month, day, hour, minute, second = _time_parts(_col(c))
+    ok = shaped & (year > 0) & (hour <= 23) & (minute <= 59) & (second <= 59)
+    return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
 def strip_one_cr(c: Column | str) -> Column:
