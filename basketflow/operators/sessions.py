@@ -38,11 +38,21 @@ def assign_session_starts(
     ts: str = "activity_ts",
     gap_seconds: int = 1800,
     bucket_seconds: int = 600,
+    copies_of: str | None = None,
 ) -> DataFrame:
-    """Adds ``session_start`` to every event (rows with a null user are expected to be removed)."""
+    """Adds ``session_start`` to every event (rows with a null user are expected to be removed).
+
+    With ``copies_of``, rows sharing that id are identical copies and only one
+    is kept. Copies share user and bucket, so they are dropped inside the
+    (user, bucket) partitioning that the window needs anyway, with no shuffle
+    of their own.
+    """
     gap_us = gap_seconds * 1_000_000
     bucket_us = bucket_seconds * 1_000_000
     with_bucket = events.withColumn("_bucket", F.floor(_micros(ts) / F.lit(bucket_us)).cast("bigint"))
+    with_bucket = with_bucket.repartition(user, "_bucket")
+    if copies_of is not None:
+        with_bucket = with_bucket.dropDuplicates([user, "_bucket", copies_of])
 
     in_bucket = Window.partitionBy(user, "_bucket").orderBy(ts)
     prev_ts = F.lag(ts).over(in_bucket)
@@ -85,9 +95,10 @@ def sessions(
     product: str = "product_id",
     gap_seconds: int = 1800,
     bucket_seconds: int = 600,
+    copies_of: str | None = None,
 ) -> DataFrame:
     """One row per session: user, start, end, events and distinct non-null products."""
-    starts = assign_session_starts(events, user, ts, gap_seconds, bucket_seconds)
+    starts = assign_session_starts(events, user, ts, gap_seconds, bucket_seconds, copies_of)
     return starts.groupBy(user, "session_start").agg(
         F.max(ts).alias("session_end"),
         F.count(F.lit(1)).alias("events"),

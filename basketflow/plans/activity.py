@@ -37,8 +37,8 @@ def dedupe_activity(activity: DataFrame) -> DataFrame:
 
 def activity_sessions(activity: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions per user, split by more than ``gap_seconds`` of inactivity."""
-    events = dedupe_activity(activity.where(F.col("user_id").isNotNull()))
-    return sessions(events, gap_seconds=gap_seconds).select(
+    events = activity.where(F.col("user_id").isNotNull())
+    return sessions(events, gap_seconds=gap_seconds, copies_of="log_id").select(
         "user_id", "session_start", "session_end", "events", "products"
     )
 

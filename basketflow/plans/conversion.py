@@ -62,10 +62,18 @@ def funnel_by_product(activity_products: DataFrame, sales: DataFrame) -> DataFra
     Works for any key type, so the landing-file job reuses it with text ids.
     """
     interactions = activity_products.groupBy("product_id").agg(F.count(F.lit(1)).alias("interactions"))
-    sold = sales.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.sum("amount").alias("revenue"),
-        F.max("category").alias("category"),
+    # Counting per (product, category) first keeps the heavy aggregation a hash
+    # aggregation (a string max would force a sort of every sale); the string
+    # max then runs over one row per product and category.
+    sold = (
+        sales.groupBy("product_id", "category")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+        .groupBy("product_id")
+        .agg(
+            F.sum("n").alias("purchases"),
+            F.sum("amount").alias("revenue"),
+            F.max("category").alias("category"),
+        )
     )
     return interactions.join(sold, "product_id", "full").select(
         "product_id",
