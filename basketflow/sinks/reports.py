@@ -79,7 +79,14 @@ def write_csv_report(rows: DataFrame, path: str, mode: str = "errorifexists") ->
         .sortWithinPartitions(F.asc("Category"), F.desc("_revenue"))
         .drop("_revenue")
         .write.mode(mode)
-        .options(header=True, escape='"', lineSep="\r\n", emptyValue="")
+        .options(
+            header=True,
+            escape='"',
+            lineSep="\r\n",
+            emptyValue="",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+        )
         .csv(path)
     )
     return path

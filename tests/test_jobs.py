@@ -29,7 +29,8 @@ TRANSACTIONS = """TransactionID,UserID,ProductCategory,ProductID,QuantitySold,Re
 6,9,Toys,21,1,8.50,2024-02-30 10:00:00
 7,9,Toys,77,1,1.50
 8,9,Toys,21,1,abc,2024-01-03 10:15:00
-9,9"""
+9,9
+10,9,Furniture,41,1,3.00,2024-01-04 11:00:00"""
 
 PRODUCTS = """ProductID,ProductName,ProductCategory,Price
 11,Atlas,Books,10.00
@@ -38,7 +39,8 @@ PRODUCTS = """ProductID,ProductName,ProductCategory,Price
 14,Dunes,Books,4.00
 21,Kite,Toys,8.00
 21,Kite,Outdoor,8.50
-31,Unsold,Toys,1.00"""
+31,Unsold,Toys,1.00
+41,Lamp, Furniture ,2.00"""
 
 
 @pytest.fixture
@@ -77,7 +79,12 @@ def test_engaged_users(raw_lines, scratch):
 def test_conversion_report(raw_lines, scratch):
     got = {r.category: (r.interactions, r.purchases, r.conversion_rate, float(r.total_revenue))
            for r in jobs.conversion_report_job(raw_lines).collect()}
-    assert got == {"": (1, 0, 0.0, 0.0), "Books": (6, 5, 5 / 6, 69.0), "Toys": (0, 2, 0.0, 10.0)}
+    assert got == {
+        "": (1, 0, 0.0, 0.0),
+        "Books": (6, 5, 5 / 6, 69.0),
+        "Toys": (0, 2, 0.0, 10.0),
+        "Furniture": (0, 1, 0.0, 3.0),
+    }
     assert jobs.conversion_rejects(raw_lines).first().rejected_lines == 1
     when = datetime.datetime(2024, 5, 6, 7, 8, 9)
     path = jobs.run_conversion_report_job(raw_lines, scratch, when)
@@ -89,11 +96,13 @@ def test_conversion_report(raw_lines, scratch):
 
 def test_peak_hour(raw_lines, scratch):
     got = sorted(tuple(r) for r in jobs.peak_hour_job(raw_lines).collect())
-    assert got == [("Books", 2, 2), ("Toys", 10, 2)]
+    assert got == [("Books", 2, 2), ("Furniture", 11, 1), ("Toys", 10, 2)]
     out = os.path.join(scratch, "peak")
     jobs.run_peak_hour_job(raw_lines, out)
     assert read_text(out) == (
-        "Books\tMost Popular Hour: 2 with 2 purchases\nToys\tMost Popular Hour: 10 with 2 purchases\n"
+        "Books\tMost Popular Hour: 2 with 2 purchases\n"
+        "Furniture\tMost Popular Hour: 11 with 1 purchases\n"
+        "Toys\tMost Popular Hour: 10 with 2 purchases\n"
     )
 
 
@@ -101,6 +110,7 @@ def test_product_revenue_report(spark, raw_lines, scratch):
     got = [(r.category, r.rank, r.product_id, r.product_name, float(r.total_revenue), float(r.price))
            for r in jobs.product_revenue_report_job(raw_lines).orderBy("category", "rank").collect()]
     assert got == [
+        (" Furniture ", 1, "41", "Lamp", 3.0, 2.0),
         ("Books", 1, "11", "Atlas", 30.0, 10.0),
         ("Books", 2, "12", "Birds, Illustrated", 30.0, 10.0),
         ("Books", 3, "13", "Canals", 5.0, 5.0),
@@ -109,9 +119,9 @@ def test_product_revenue_report(spark, raw_lines, scratch):
     assert jobs.revenue_parse_errors(raw_lines).first().parse_errors == 2
     parts, report = os.path.join(scratch, "parts"), os.path.join(scratch, "report.csv")
     jobs.run_product_revenue_report_job(spark, raw_lines, parts, report)
-    assert read_text(parts).splitlines()[1] == '"Books"\t["Birds, Illustrated", 30.0, 10.0]'
+    assert read_text(parts).splitlines()[2] == '"Books"\t["Birds, Illustrated", 30.0, 10.0]'
     csv_text = read_text(report)
-    assert csv_text.startswith("Category,ProductName,TotalRevenue,Price\r\nBooks,Atlas,30.0,10.0\r\n")
+    assert csv_text.startswith("Category,ProductName,TotalRevenue,Price\r\n Furniture ,Lamp,3.0,2.0\r\nBooks,Atlas,30.0,10.0\r\n")
     assert 'Books,"Birds, Illustrated",30.0,10.0\r\n' in csv_text
     assert csv_text.endswith("Outdoor,Kite,8.5,8.5\r\n")
 
