@@ -5,19 +5,20 @@ than ``gap`` after the previous one. The textbook plan, a window partitioned
 by user and ordered by time, sorts each user's whole history in one task; a
 crawler account with a tenth of the log would then sit in a single task.
 
-Here the per-event work is partitioned by (user, time bucket) instead:
+Here no window ever runs over events. Events are first summarised per
+(user, time slot) with a grouped aggregation (partial aggregation, so a hot
+user or a hot slot collapses map-side): the slot's first and last event time.
+Because a slot is no longer than the gap, two consecutive events in the same
+slot are never a session break, so every break sits at the first event of
+some slot and is decided by the gap to the previous non-empty slot's last
+event. A per-user window over slots (at most one row per slot, so bounded by
+the time span, not by the number of events) marks the breaks and carries the
+latest session start forward.
 
-1. Within each (user, bucket), ``lag`` gives the previous event; every event
-   except the bucket's first knows whether it starts a session, and a running
-   max carries the latest such start forward.
-2. Per (user, bucket) a small summary (first and last time, latest start) is
-   aggregated. A per-user window over these summaries (at most one row per
-   bucket, so bounded by the time span, not by the row count) decides whether
-   each bucket's first event starts a session and which start it inherits.
-3. The summaries join back on (user, bucket) and every event gets its
-   session's start time. Sessions are then an ordinary grouped aggregation
-   whose distinct-product count is spread by product, so a huge session is no
-   hot spot either.
+Each event then takes its slot's session start through an equi-join on
+(user, slot), and sessions are one grouped aggregation. Copies of an event
+share its time, so they land in the same session and are counted once by
+``count(distinct id)``; distinct products are counted the same way.
 """
 
 from __future__ import annotations
@@ -32,59 +33,32 @@ def _micros(ts: str) -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts))
 
 
-def assign_session_starts(
+def slot_session_starts(
     events: DataFrame,
     user: str = "user_id",
     ts: str = "activity_ts",
     gap_seconds: int = 1800,
-    bucket_seconds: int = 600,
-    copies_of: str | None = None,
+    slot_seconds: int = 60,
 ) -> DataFrame:
-    """Adds ``session_start`` to every event (rows with a null user are expected to be removed).
-
-    With ``copies_of``, rows sharing that id are identical copies and only one
-    is kept. Copies share user and bucket, so they are dropped inside the
-    (user, bucket) partitioning that the window needs anyway, with no shuffle
-    of their own.
-    """
+    """(user, _slot, session_start): the session each non-empty slot's events belong to."""
+    if slot_seconds > gap_seconds:
+        raise ValueError("slot_seconds must not exceed gap_seconds")
     gap_us = gap_seconds * 1_000_000
-    bucket_us = bucket_seconds * 1_000_000
-    with_bucket = events.withColumn("_bucket", F.floor(_micros(ts) / F.lit(bucket_us)).cast("bigint"))
-    with_bucket = with_bucket.repartition(user, "_bucket")
-    if copies_of is not None:
-        with_bucket = with_bucket.dropDuplicates([user, "_bucket", copies_of])
-
-    in_bucket = Window.partitionBy(user, "_bucket").orderBy(ts)
-    prev_ts = F.lag(ts).over(in_bucket)
-    inner_start = F.when(
-        prev_ts.isNotNull() & (F.timestamp_diff("MICROSECOND", prev_ts, F.col(ts)) > F.lit(gap_us)),
-        F.col(ts),
-    )
-    rows = with_bucket.withColumn("_inner_start", inner_start).withColumn(
-        "_running_start",
-        F.max("_inner_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)),
+    slots = (
+        events.select(user, ts, F.floor(_micros(ts) / F.lit(slot_seconds * 1_000_000)).cast("bigint").alias("_slot"))
+        .groupBy(user, "_slot")
+        .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
     )
-
-    buckets = rows.groupBy(user, "_bucket").agg(
-        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_inner_start").alias("_last_inner")
-    )
-    by_user = Window.partitionBy(user).orderBy("_bucket")
+    by_user = Window.partitionBy(user).orderBy("_slot")
     prev_last = F.lag("_last").over(by_user)
-    opens = prev_last.isNull() | (
-        F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) > F.lit(gap_us)
-    )
-    buckets = buckets.withColumn("_opens", opens).withColumn(
-        "_bucket_last_start", F.coalesce("_last_inner", F.when(F.col("_opens"), F.col("_first")))
-    )
-    inherited = F.last("_bucket_last_start", ignorenulls=True).over(
-        by_user.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    entry = buckets.select(
-        user, "_bucket", F.when(F.col("_opens"), F.col("_first")).otherwise(inherited).alias("_entry_start")
-    )
-    joined = rows.join(entry, [user, "_bucket"])
-    return joined.withColumn("session_start", F.coalesce("_running_start", "_entry_start")).drop(
-        "_bucket", "_inner_start", "_running_start", "_entry_start"
+    breaks = prev_last.isNull() | (F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) > F.lit(gap_us))
+    return (
+        slots.withColumn("_break", F.when(breaks, F.col("_first")))
+        .withColumn(
+            "session_start",
+            F.last("_break", ignorenulls=True).over(by_user.rowsBetween(Window.unboundedPreceding, 0)),
+        )
+        .select(user, "_slot", "session_start")
     )
 
 
@@ -93,14 +67,25 @@ def sessions(
     user: str = "user_id",
     ts: str = "activity_ts",
     product: str = "product_id",
+    event_id: str = "log_id",
     gap_seconds: int = 1800,
-    bucket_seconds: int = 600,
-    copies_of: str | None = None,
+    slot_seconds: int = 60,
 ) -> DataFrame:
-    """One row per session: user, start, end, events and distinct non-null products."""
-    starts = assign_session_starts(events, user, ts, gap_seconds, bucket_seconds, copies_of)
-    return starts.groupBy(user, "session_start").agg(
-        F.max(ts).alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.countDistinct(product).alias("products"),
+    """One row per session: user, start, end, distinct events and distinct non-null products.
+
+    ``events`` must not contain null users.
+    """
+    starts = slot_session_starts(events, user, ts, gap_seconds, slot_seconds)
+    slotted = events.select(
+        user, ts, product, event_id,
+        F.floor(_micros(ts) / F.lit(slot_seconds * 1_000_000)).cast("bigint").alias("_slot"),
+    )
+    return (
+        slotted.join(starts, [user, "_slot"])
+        .groupBy(user, "session_start")
+        .agg(
+            F.max(ts).alias("session_end"),
+            F.countDistinct(event_id).alias("events"),
+            F.countDistinct(product).alias("products"),
+        )
     )

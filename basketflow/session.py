@@ -40,6 +40,22 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shared_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder named by the session, or None when there is none.
+
+    ``spark.checkpoint.dir`` wins; otherwise the SparkContext's checkpoint
+    folder. When only the session setting names it, the SparkContext is
+    pointed at the same folder so that ``DataFrame.checkpoint`` writes there.
+    """
+    sc = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(named)
+        return named
+    return sc.getCheckpointDir() or None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
@@ -47,12 +63,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     SparkContext's checkpoint folder. Raises when neither is set, because a
     machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    root = shared_checkpoint_dir(spark)
     if not root:
         raise RuntimeError(
             "No shared checkpoint folder: set spark.checkpoint.dir "
