@@ -248,3 +248,12 @@ def user_behavior_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.purchase_propensity(t.activity(spark, data_dir), t.transactions(spark, data_dir))
+
+
+# Added analyses
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.user_retention_cohorts(t.activity(spark, data_dir))
+
+
+def category_weekly_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.category_weekly_revenue_share(t.transactions(spark, data_dir))

@@ -248,3 +248,37 @@ def write_deduplicated_activity(activity: DataFrame, path: str, mode: str = "err
     """Writes the activity log with each event once, as Parquet."""
     dedupe_activity(activity).write.mode(mode).parquet(path)
     return path
+
+
+def user_retention_cohorts(activity: DataFrame) -> DataFrame:
+    """Weekly cohorts by first-seen week, and how many of each cohort are active in later weeks.
+
+    Activity is first reduced to distinct (user, week) pairs; the per-user
+    window then holds at most one row per week of the time span.
+    """
+    weeks = (
+        activity.where(F.col("user_id").isNotNull())
+        .select("user_id", week_start("activity_ts").alias("week"))
+        .distinct()
+    )
+    with_cohort = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    active = with_cohort.groupBy(
+        "cohort_week", (F.datediff("week", "cohort_week") / F.lit(7)).cast("int").alias("weeks_since")
+    ).agg(F.count(F.lit(1)).alias("active_users"))
+    size = Window.partitionBy("cohort_week")
+    return active.withColumn(
+        "cohort_size", F.max(F.when(F.col("weeks_since") == 0, F.col("active_users"))).over(size)
+    ).withColumn("retention", F.col("active_users") / F.col("cohort_size"))
+
+
+USER_RETENTION_COHORTS_SQL = """
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', activity_ts) AS DATE) AS week
+           FROM shop_activity WHERE user_id IS NOT NULL),
+     c AS (SELECT user_id, week, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM w),
+     a AS (SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_since, count(*) AS active_users
+           FROM c GROUP BY ALL)
+SELECT cohort_week, weeks_since, active_users,
+       max(CASE WHEN weeks_since = 0 THEN active_users END) OVER (PARTITION BY cohort_week) AS cohort_size,
+       active_users / max(CASE WHEN weeks_since = 0 THEN active_users END) OVER (PARTITION BY cohort_week) AS retention
+FROM a
+"""

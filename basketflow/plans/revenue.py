@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions.parsing import MONEY_SUM_TYPE, day_of, money, strict_timestamp
+from basketflow.functions.parsing import MONEY_SUM_TYPE, day_of, money, strict_timestamp, week_start
 from basketflow.operators.catalog import usable_catalog
 from basketflow.operators.ranking import top_k, top_k_per_group
 from basketflow.plans import sqltext
@@ -178,3 +178,29 @@ FROM (SELECT category, user_id, count(DISTINCT transaction_id) AS n FROM shop_tr
       WHERE category IS NOT NULL GROUP BY ALL)
 GROUP BY category
 """
+
+
+def category_weekly_revenue_share(transactions: DataFrame) -> DataFrame:
+    """Each category's share of the week's kept revenue (full copies counted once).
+
+    The week total is a window over one row per category and week, so it
+    never holds more rows than there are categories.
+    """
+    weekly = (
+        _dated_sales(transactions)
+        .groupBy("category", week_start("ts").alias("week_start"))
+        .agg(F.sum("amount").cast(MONEY_SUM_TYPE).alias("revenue"))
+    )
+    total = F.sum("revenue").over(Window.partitionBy("week_start"))
+    return weekly.withColumn(
+        "share", F.try_divide(F.col("revenue").cast("double"), total.cast("double"))
+    )
+
+
+CATEGORY_WEEKLY_REVENUE_SHARE_SQL = f"""
+SELECT category, week_start, revenue,
+       CASE WHEN sum(revenue) OVER (PARTITION BY week_start) = 0 THEN NULL
+            ELSE revenue::DOUBLE / (sum(revenue) OVER (PARTITION BY week_start))::DOUBLE END AS share
+FROM (SELECT category, CAST(date_trunc('week', ts) AS DATE) AS week_start, sum(amount) AS revenue
+      FROM {_DATED} GROUP BY ALL)
+"""

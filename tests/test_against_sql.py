@@ -48,6 +48,8 @@ CASES = {
     "catalog_changes": (an.catalog_changes, quality.CATALOG_CHANGES_SQL),
     "transaction_quarantine": (an.transaction_quarantine, quality.TRANSACTION_QUARANTINE_SQL),
     "typed_transactions": (an.typed_transactions, quality.TYPED_TRANSACTIONS_SQL),
+    "user_retention_cohorts": (an.user_retention_cohorts, activity.USER_RETENTION_COHORTS_SQL),
+    "category_weekly_revenue_share": (an.category_weekly_revenue_share, revenue.CATEGORY_WEEKLY_REVENUE_SHARE_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
