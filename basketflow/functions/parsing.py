@@ -181,6 +181,22 @@ def iso_weekday(ts: Column | str) -> Column:
     return (F.weekday(_col(ts)) + F.lit(1)).cast("int")
 
 
+def ntz_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp, as BIGINT.
+
+    Built from the calendar date and time-of-day fields, which Spark reads
+    from a TIMESTAMP_NTZ without any time zone. (``timestamp_diff`` would
+    first cast to a zoned timestamp in the session time zone, so a
+    daylight-saving gap could shift or even reverse a difference.)
+    """
+    ts = _col(ts)
+    day_us = F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400_000_000)
+    hour_us = F.hour(ts).cast("long") * F.lit(3_600_000_000)
+    minute_us = F.minute(ts).cast("long") * F.lit(60_000_000)
+    second_us = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    return day_us + hour_us + minute_us + second_us
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """Microseconds from start to end, for zone-less timestamps."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Microseconds from start to end, for zone-less timestamps, independent of the session time zone."""
+    return ntz_micros(end) - ntz_micros(start)

@@ -26,11 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-EPOCH = "1970-01-01 00:00:00"
-
-
-def _micros(ts: str) -> F.Column:
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts))
+from basketflow.functions.parsing import micros_between, ntz_micros
 
 
 def slot_session_starts(
@@ -45,13 +41,13 @@ def slot_session_starts(
         raise ValueError("slot_seconds must not exceed gap_seconds")
     gap_us = gap_seconds * 1_000_000
     slots = (
-        events.select(user, ts, F.floor(_micros(ts) / F.lit(slot_seconds * 1_000_000)).cast("bigint").alias("_slot"))
+        events.select(user, ts, F.floor(ntz_micros(ts) / F.lit(slot_seconds * 1_000_000)).cast("bigint").alias("_slot"))
         .groupBy(user, "_slot")
         .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
     )
     by_user = Window.partitionBy(user).orderBy("_slot")
     prev_last = F.lag("_last").over(by_user)
-    breaks = prev_last.isNull() | (F.timestamp_diff("MICROSECOND", prev_last, F.col("_first")) > F.lit(gap_us))
+    breaks = prev_last.isNull() | (micros_between(prev_last, F.col("_first")) > F.lit(gap_us))
     return (
         slots.withColumn("_break", F.when(breaks, F.col("_first")))
         .withColumn(
@@ -78,7 +74,7 @@ def sessions(
     starts = slot_session_starts(events, user, ts, gap_seconds, slot_seconds)
     slotted = events.select(
         user, ts, product, event_id,
-        F.floor(_micros(ts) / F.lit(slot_seconds * 1_000_000)).cast("bigint").alias("_slot"),
+        F.floor(ntz_micros(ts) / F.lit(slot_seconds * 1_000_000)).cast("bigint").alias("_slot"),
     )
     return (
         slotted.join(starts, [user, "_slot"])

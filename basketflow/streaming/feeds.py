@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.functions.parsing import ntz_micros
 from basketflow.sources import schemas
 
 EPOCH = "1970-01-01 00:00:00"
@@ -41,7 +42,7 @@ def as_instant(ntz: Column) -> Column:
     Watermarks need an instant; reading the wall clock as UTC keeps every
     window and gap independent of the session time zone.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ntz))
+    return F.timestamp_micros(ntz_micros(ntz))
 
 
 def as_wall_clock(instant: Column) -> Column:
