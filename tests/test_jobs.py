@@ -9,6 +9,7 @@ from pyspark.sql.utils import AnalysisException
 
 from basketflow.plans import jobs
 
+# Made-up landing files for the test; several lines are broken on purpose.
 ACTIVITY = """LogID,UserID,ActivityType,ProductID,ActivityTimestamp
 1,7,Browse,11,2024-01-01 09:00:00
 2,7,AddToCart,11,2024-01-01 09:05:00
@@ -127,6 +128,7 @@ def test_product_revenue_report(spark, raw_lines, scratch):
 
 
 def test_readback_counts_bad_lines(spark, scratch):
+    # Made-up result parts for the test, with lines that are broken on purpose.
     folder = os.path.join(scratch, "parts")
     os.makedirs(folder)
     with open(os.path.join(folder, "part-00000"), "w") as fh:
