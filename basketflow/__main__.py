@@ -6,6 +6,10 @@
     python -m basketflow job conversion-report --data /path/to/tables --out /path/base
     python -m basketflow job peak-hour --data /path/to/tables --out /path/folder
     python -m basketflow job product-revenue --data /path/to/tables --out /path/folder
+    python -m basketflow job engaged-users --landing /path/to/landing/root --out /path/folder
+
+``--landing`` reads the CSV text files below a folder (``landing/...``)
+instead of the ``raw_lines`` table.
 
 ``--master`` sets the Spark master for local runs; on a cluster, submit with
 spark-submit and leave it out.
@@ -21,6 +25,7 @@ from basketflow import analyses
 from basketflow.plans import jobs
 from basketflow.session import build_session
 from basketflow.sources import tables
+from basketflow.sources.landing import read_numbered_lines
 
 
 def analysis_names() -> list[str]:
@@ -43,7 +48,9 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--show", type=int, default=0)
     job = sub.add_parser("job")
     job.add_argument("name", choices=["engaged-users", "conversion-report", "peak-hour", "product-revenue"])
-    job.add_argument("--data", required=True)
+    source = job.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data")
+    source.add_argument("--landing")
     job.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
@@ -58,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
         if args.show:
             result.show(args.show, truncate=False)
         return
-    raw = tables.raw_lines(spark, args.data)
+    raw = read_numbered_lines(spark, args.landing) if args.landing else tables.raw_lines(spark, args.data)
     if args.name == "engaged-users":
         print(jobs.run_engaged_users_job(raw, args.out))
     elif args.name == "conversion-report":
