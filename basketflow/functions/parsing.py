@@ -197,6 +197,17 @@ def ntz_micros(ts: Column | str) -> Column:
     return day_us + hour_us + minute_us + second_us
 
 
+def ntz_seconds(ts: Column | str) -> Column:
+    """Whole seconds since 1970-01-01 00:00:00 of a zone-less timestamp (integer arithmetic only)."""
+    ts = _col(ts)
+    return (
+        F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400)
+        + F.hour(ts).cast("long") * F.lit(3_600)
+        + F.minute(ts).cast("long") * F.lit(60)
+        + F.second(ts).cast("long")
+    )
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from start to end, for zone-less timestamps, independent of the session time zone."""
     return ntz_micros(end) - ntz_micros(start)

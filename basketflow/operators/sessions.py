@@ -15,10 +15,12 @@ event. A per-user window over slots (at most one row per slot, so bounded by
 the time span, not by the number of events) marks the breaks and carries the
 latest session start forward.
 
+Copies of an event are dropped first by id, with partial aggregation, so
+even a group of copies holding a large share of the log collapses map-side.
 Each event then takes its slot's session start through an equi-join on
-(user, slot), and sessions are one grouped aggregation. Copies of an event
-share its time, so they land in the same session and are counted once by
-``count(distinct id)``; distinct products are counted the same way.
+(user, slot), and sessions are one grouped aggregation: the event count is a
+plain count (fully combinable, so a huge session is no hot spot) and the
+distinct products are bounded by the catalog.
 """
 
 from __future__ import annotations
@@ -26,7 +28,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions.parsing import micros_between, ntz_micros
+from basketflow.functions.parsing import micros_between, ntz_seconds
+
+
+def _slot(ts: str, slot_seconds: int) -> F.Column:
+    return F.floor(ntz_seconds(ts) / F.lit(slot_seconds)).cast("bigint").alias("_slot")
 
 
 def slot_session_starts(
@@ -41,7 +47,7 @@ def slot_session_starts(
         raise ValueError("slot_seconds must not exceed gap_seconds")
     gap_us = gap_seconds * 1_000_000
     slots = (
-        events.select(user, ts, F.floor(ntz_micros(ts) / F.lit(slot_seconds * 1_000_000)).cast("bigint").alias("_slot"))
+        events.select(user, ts, _slot(ts, slot_seconds))
         .groupBy(user, "_slot")
         .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
     )
@@ -69,19 +75,18 @@ def sessions(
 ) -> DataFrame:
     """One row per session: user, start, end, distinct events and distinct non-null products.
 
-    ``events`` must not contain null users.
+    ``events`` must not contain null users; rows sharing ``event_id`` are
+    identical copies and count once.
     """
     starts = slot_session_starts(events, user, ts, gap_seconds, slot_seconds)
-    slotted = events.select(
-        user, ts, product, event_id,
-        F.floor(ntz_micros(ts) / F.lit(slot_seconds * 1_000_000)).cast("bigint").alias("_slot"),
-    )
+    unique = events.select(user, ts, product, event_id).dropDuplicates([event_id])
     return (
-        slotted.join(starts, [user, "_slot"])
+        unique.select(user, ts, product, _slot(ts, slot_seconds))
+        .join(starts, [user, "_slot"])
         .groupBy(user, "session_start")
         .agg(
             F.max(ts).alias("session_end"),
-            F.countDistinct(event_id).alias("events"),
+            F.count(F.lit(1)).alias("events"),
             F.countDistinct(product).alias("products"),
         )
     )
