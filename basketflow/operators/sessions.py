@@ -19,8 +19,8 @@ Copies of an event are dropped first by id, with partial aggregation, so
 even a group of copies holding a large share of the log collapses map-side.
 Each event then takes its slot's session start through an equi-join on
 (user, slot), and sessions are one grouped aggregation: the event count is a
-plain count (fully combinable, so a huge session is no hot spot) and the
-distinct products are bounded by the catalog.
+plain count and the distinct products use Spark's one-distinct plan, which
+shuffles on (session, product) first, so a huge session is no hot spot.
 """
 
 from __future__ import annotations
