@@ -41,17 +41,36 @@ def approx_daily_active_users(activity: DataFrame) -> DataFrame:
     )
 
 
-def approx_heavy_users(activity: DataFrame, share: float = 0.01) -> DataFrame:
-    """Users holding at least ``share`` of all rows with a user.
-
-    Counts come from a partially aggregated ``groupBy``: each task holds one
-    counter per user it has seen and spills beyond memory, so no task ever
-    holds the log. The row total is a scalar subquery, not a join, and the
-    reported counts are exact (well inside the allowed error).
+def approx_heavy_users(activity: DataFrame, share: float = 0.01, sample_rows: int = 1_000_000) -> DataFrame:
+    """Users holding at least ``share`` of all rows with a user, found in bounded memory.
+
+    1. A reproducible hash sample of about ``sample_rows`` rows is counted per
+       user; users with at least half the share in the sample become
+       candidates. Sample shares add up to one, so there are at most
+       ``2 / share`` candidates, a proven bound that makes broadcasting them safe.
+       With a million sampled rows a user at the full share falls below half of
+       it only with vanishing probability; below that many rows the sample is
+       the whole table.
+    2. Only candidates are counted exactly (a semi-join against the broadcast
+       candidates, then a grouped count), and those reaching the share of the
+       row total are reported with their exact counts.
+
+    Neither step shuffles more than a bounded number of rows per task, however
+    many users there are. The totals are scalar subqueries, not joins.
     """
     rows = activity.where(F.col("user_id").isNotNull())
     total = rows.select(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("interactions"))
+    fraction = F.least(F.lit(1.0), F.lit(float(sample_rows)) / total)
+    # Copies of an event share its log id, so they are sampled together.
+    bucket = F.pmod(F.xxhash64("log_id"), F.lit(1 << 20))
+    sampled = rows.where(bucket < fraction * F.lit(1 << 20)).groupBy("user_id").agg(F.count(F.lit(1)).alias("s"))
+    sample_total = sampled.select(F.sum("s")).scalar()
+    candidates = sampled.where(F.col("s") >= sample_total * F.lit(share / 2)).select("user_id")
+    counts = (
+        rows.join(F.broadcast(candidates), "user_id", "left_semi")
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("interactions"))
+    )
     return counts.where(F.col("interactions") >= total * F.lit(share))
 
 
