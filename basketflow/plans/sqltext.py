@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments used by the reference SQL that states what a query returns.
+"""DuckDB SQL fragments used by the expected-result SQL that states what a query returns.
 
 The SQL is an independent, brute-force statement of each result over the
 same tables (registered as views under their table names); the tests compare

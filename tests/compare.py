@@ -1,4 +1,4 @@
-"""Runs reference SQL in DuckDB and compares results with Spark's as multisets."""
+"""Runs expected-result SQL in DuckDB and compares results with Spark's as multisets."""
 
 from __future__ import annotations
 

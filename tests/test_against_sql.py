@@ -1,4 +1,4 @@
-"""Each analysis against its reference SQL, run by DuckDB over the same tables."""
+"""Each analysis against its expected-result SQL, run by DuckDB over the same tables."""
 
 import os
 

@@ -1,4 +1,4 @@
-"""Landing-file readers against brute-force Python and reference SQL."""
+"""Landing-file readers against brute-force Python and expected-result SQL."""
 
 import os
 from collections import Counter, defaultdict
