@@ -4,8 +4,8 @@ Each job reads the raw lines the way its export format demands, computes its
 answer with the same operators as the table analyses, and writes text
 results: the engagement top ten, the conversion report in a new run folder,
 the peak purchase hour per category, and the best products per category as
-JSON part files plus one CSV report. ``*_result`` functions return the
-answer as a DataFrame; ``run_*`` functions also write it.
+JSON part files plus one CSV report. ``<name>_job`` functions return the
+answer as a DataFrame; ``run_<name>_job`` functions also write it.
 """
 
 from __future__ import annotations
