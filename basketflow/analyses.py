@@ -257,3 +257,7 @@ def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_weekly_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.category_weekly_revenue_share(t.transactions(spark, data_dir))
+
+
+def product_view_to_purchase_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.product_view_to_purchase_lag(t.activity(spark, data_dir))

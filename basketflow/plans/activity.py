@@ -296,3 +296,31 @@ SELECT cohort_week, weeks_since, active_users,
        active_users / max(CASE WHEN weeks_since = 0 THEN active_users END) OVER (PARTITION BY cohort_week) AS retention
 FROM a
 """
+
+
+def product_view_to_purchase_lag(activity: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per product, how long buyers take from their first browse to their first purchase.
+
+    Only (user, product) pairs with a browse before the first purchase count.
+    Each pair is one row after a grouped aggregation; the per-product lag
+    quantiles use ``percentile_approx`` (a bounded digest per product), so a
+    product every user buys never gathers all its lags in one task.
+    """
+    t = F.col("activity_type")
+    pairs = (
+        activity.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy("user_id", "product_id")
+        .agg(
+            F.min(F.when(t == "Browse", F.col("activity_ts"))).alias("first_browse"),
+            F.min(F.when(t == "Purchase", F.col("activity_ts"))).alias("first_purchase"),
+        )
+        .where(F.col("first_browse") < F.col("first_purchase"))
+        .select("product_id", (micros_between("first_browse", "first_purchase") / F.lit(60_000_000)).alias("lag"))
+    )
+    q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
+    return pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"), q.alias("q")).select(
+        "product_id",
+        "buyers",
+        F.col("q")[0].alias("median_lag_minutes"),
+        F.col("q")[1].alias("p90_lag_minutes"),
+    )

@@ -94,3 +94,26 @@ def test_sample_is_reproducible_and_close(spark):
     for cat, (n,) in truth.items():
         if n >= 20000:
             assert abs(first[cat] - n) <= 0.2 * n
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_view_to_purchase_lag(spark, folder):
+    _, rows = duckdb_rows(os.path.join(data_root(), folder), """
+        SELECT product_id, epoch_us(fp) - epoch_us(fb) FROM (
+          SELECT user_id, product_id, min(activity_ts) FILTER (WHERE activity_type = 'Browse') AS fb,
+                 min(activity_ts) FILTER (WHERE activity_type = 'Purchase') AS fp
+          FROM shop_activity WHERE user_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL)
+        WHERE fb < fp""")
+    lags = {}
+    for pid, us in rows:
+        lags.setdefault(pid, []).append(us / 60_000_000)
+    got = {r.product_id: r for r in an.product_view_to_purchase_lag(spark, os.path.join(data_root(), folder)).collect()}
+    assert set(got) == set(lags)
+    for pid, vs in lags.items():
+        vs.sort()
+        n = len(vs)
+        assert got[pid].buyers == n
+        for q, est in ((0.5, got[pid].median_lag_minutes), (0.9, got[pid].p90_lag_minutes)):
+            lo = sum(1 for v in vs if v < est - 1e-9)
+            hi = sum(1 for v in vs if v <= est + 1e-9)
+            assert lo - 1 <= q * n <= hi + 1
