@@ -60,17 +60,21 @@ def product_average_revenue(transactions: DataFrame) -> DataFrame:
 
 
 def _dated_sales(transactions: DataFrame) -> DataFrame:
-    """Distinct rows with a category, a plain-decimal revenue and a real time."""
-    rows = transactions.select(
+    """Distinct rows with a category, a plain-decimal revenue and a real time, typed."""
+    usable = (
+        F.col("category").isNotNull()
+        & money("revenue").isNotNull()
+        & strict_timestamp("transaction_ts").isNotNull()
+    )
+    # Copies are identical rows, so filtering before dropping copies is the same
+    # as after, and cheaper; the distinct runs on the exported columns only and
+    # partial aggregation folds copies within each task before the shuffle.
+    rows = transactions.where(usable).distinct()
+    return rows.select(
         *transactions.columns,
         money("revenue").alias("amount"),
         strict_timestamp("transaction_ts").alias("ts"),
-    ).where(
-        F.col("category").isNotNull() & F.col("amount").isNotNull() & F.col("ts").isNotNull()
     )
-    # Copies are identical rows, so filtering before dropping copies is the same
-    # as after, and far cheaper; partial aggregation folds copies per task.
-    return rows.distinct()
 
 
 def daily_category_revenue(transactions: DataFrame) -> DataFrame:
