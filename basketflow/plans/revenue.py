@@ -104,9 +104,9 @@ def running_category_revenue(transactions: DataFrame) -> DataFrame:
 def top_spenders(transactions: DataFrame, k: int = 10) -> DataFrame:
     """The k users with the largest spend; refunds reduce it; full copies count once."""
     spend = (
-        transactions.select(*transactions.columns, money("revenue").alias("amount"))
-        .where(F.col("amount").isNotNull())
+        transactions.where(money("revenue").isNotNull())
         .distinct()
+        .withColumn("amount", money("revenue"))
         .groupBy("user_id")
         .agg(F.sum("amount").cast(MONEY_SUM_TYPE).alias("spend"), F.count(F.lit(1)).alias("transactions"))
     )
