@@ -261,3 +261,7 @@ def category_weekly_revenue_share(spark: SparkSession, data_dir: str) -> DataFra
 
 def product_view_to_purchase_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.product_view_to_purchase_lag(t.activity(spark, data_dir))
+
+
+def cart_to_purchase_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.cart_to_purchase_by_hour(t.activity(spark, data_dir))

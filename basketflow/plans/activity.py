@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions.parsing import day_of, micros_between, week_start
+from basketflow.functions.parsing import day_of, hour_of, micros_between, week_start
 from basketflow.operators.catalog import current_categories
 from basketflow.operators.ranking import top_k_per_group
 from basketflow.operators.sessions import sessions
@@ -324,3 +324,40 @@ def product_view_to_purchase_lag(activity: DataFrame, accuracy: int = 10000) ->
         F.col("q")[0].alias("median_lag_minutes"),
         F.col("q")[1].alias("p90_lag_minutes"),
     )
+
+
+def cart_to_purchase_by_hour(activity: DataFrame) -> DataFrame:
+    """Per hour of day, add-to-cart rows and the share later followed by a purchase.
+
+    A cart row converts when the same user purchases the same product at the
+    same time or later. Purchases are reduced to the latest purchase per
+    (user, product) before the cart rows meet them in an equi-join, so no
+    cart row is ever paired with more than one row.
+    """
+    t = F.col("activity_type")
+    keyed = activity.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    last_purchase = (
+        keyed.where(t == "Purchase").groupBy("user_id", "product_id").agg(F.max("activity_ts").alias("last_purchase"))
+    )
+    carts = keyed.where(t == "AddToCart").select("user_id", "product_id", "activity_ts")
+    return (
+        carts.join(last_purchase, ["user_id", "product_id"], "left")
+        .groupBy(hour_of("activity_ts").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("cart_rows"),
+            F.count_if(F.col("activity_ts") <= F.col("last_purchase")).alias("converted_rows"),
+        )
+        .withColumn("conversion_share", F.col("converted_rows") / F.col("cart_rows"))
+    )
+
+
+CART_TO_PURCHASE_BY_HOUR_SQL = """
+WITH k AS (SELECT * FROM shop_activity WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
+     p AS (SELECT user_id, product_id, max(activity_ts) AS last_purchase FROM k
+           WHERE activity_type = 'Purchase' GROUP BY ALL)
+SELECT CAST(hour(c.activity_ts) AS INTEGER) AS hour, count(*) AS cart_rows,
+       count(*) FILTER (WHERE c.activity_ts <= p.last_purchase) AS converted_rows,
+       (count(*) FILTER (WHERE c.activity_ts <= p.last_purchase))::DOUBLE / count(*) AS conversion_share
+FROM k c LEFT JOIN p ON c.user_id = p.user_id AND c.product_id = p.product_id
+WHERE c.activity_type = 'AddToCart' GROUP BY 1
+"""

@@ -50,6 +50,7 @@ CASES = {
     "typed_transactions": (an.typed_transactions, quality.TYPED_TRANSACTIONS_SQL),
     "user_retention_cohorts": (an.user_retention_cohorts, activity.USER_RETENTION_COHORTS_SQL),
     "category_weekly_revenue_share": (an.category_weekly_revenue_share, revenue.CATEGORY_WEEKLY_REVENUE_SHARE_SQL),
+    "cart_to_purchase_by_hour": (an.cart_to_purchase_by_hour, activity.CART_TO_PURCHASE_BY_HOUR_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
