@@ -55,7 +55,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(analysis_names()))
+        for name in analysis_names():
+            doc = (getattr(analyses, name).__doc__ or "").strip().split("\n")[0]
+            print(f"{name:38s} {doc}")
         return
     spark = build_session(master=args.master)
     if args.command == "run":

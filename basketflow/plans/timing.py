@@ -41,6 +41,7 @@ def peak_hours(histogram: DataFrame) -> DataFrame:
 
 
 def peak_purchase_hour(transactions: DataFrame) -> DataFrame:
+    """Per category, the hour of day with the most transactions over all dates, and that number."""
     return peak_hours(hourly_purchase_counts(transactions)).select("category", "peak_hour", "purchases")
 
 
