@@ -27,7 +27,7 @@ from basketflow.operators.sessions import sessions as batch_sessions
 from basketflow.plans.conversion import conversion_by_category
 from basketflow.plans.landing import landing_activity_ingest, landing_activity_rejects
 from basketflow.sources import schemas
-from basketflow.sources.landing import ACTIVITY_PREFIX
+from basketflow.sources.landing import ACTIVITY_PREFIX, number_lines, scanned_lines
 from basketflow.streaming import changelog
 from basketflow.streaming.feeds import activity_feed, as_instant, as_wall_clock, landing_feed, transaction_feed
 
@@ -257,3 +257,29 @@ def start_landing_ingest(
 
 def read_landing_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).drop("batch")
+
+
+def start_landing_text_ingest(
+    spark: SparkSession, landing_dir: str, table_dir: str, quarantine_dir: str, checkpoint_dir: str,
+    max_files_per_trigger: int | None = None, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Loads each new activity CSV text file under ``landing_dir`` once, with its line numbers.
+
+    ``landing_dir`` is the landing root; files under ``landing/user_activity/``
+    are taken. Each micro-batch numbers its files' lines split by split
+    (``number_lines``), so a large file never has to be read by one task.
+    """
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    text = reader.text(landing_dir)
+    scanned = scanned_lines(text, landing_dir)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = number_lines(batch.withColumn("line_id", F.monotonically_increasing_id()))
+        lines = lines.where(F.col("file_name").startswith(ACTIVITY_PREFIX)).persist()
+        landing_activity_ingest(lines).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        landing_activity_rejects(lines).write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
+        lines.unpersist()
+
+    return _start(scanned, checkpoint_dir, mode="append", trigger=trigger, sink=write)
