@@ -79,7 +79,13 @@ def user_behavior_segments(
     assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in PROFILE_COLUMNS], outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", predictionCol="_cluster")
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(profiles)
+    # Fitting passes over the profiles several times (scaler, k-means
+    # initialisation, each refinement); keep them for the fit only.
+    profiles.persist()
+    try:
+        model = Pipeline(stages=[assembler, scaler, kmeans]).fit(profiles)
+    finally:
+        profiles.unpersist()
     scored = model.transform(profiles)
     # Number segments by the spend coordinate of their centre (ascending), a
     # k-entry lookup computed from the model's parameters.
@@ -145,7 +151,11 @@ def propensity_model(training: DataFrame, reg_param: float = 0.01):
     assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in FEATURES], outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100)
-    return Pipeline(stages=[assembler, scaler, lr]).fit(log_features(training, FEATURES))
+    features = log_features(training, FEATURES).persist()
+    try:
+        return Pipeline(stages=[assembler, scaler, lr]).fit(features)
+    finally:
+        features.unpersist()
 
 
 def score_users(model, features: DataFrame) -> DataFrame:
