@@ -325,3 +325,8 @@ def product_view_to_purchase_lag(spark: SparkSession, data_dir: str) -> DataFram
 def cart_to_purchase_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of day, add-to-cart rows and the share later followed by a purchase."""
     return act.cart_to_purchase_by_hour(t.activity(spark, data_dir))
+
+
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale category, how many days pass between a user's consecutive purchases in it."""
+    return timing.repeat_purchase_interval(t.transactions(spark, data_dir))

@@ -8,10 +8,10 @@ histogram (the max of a (count, -hour) struct), not a window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions.parsing import hour_of, iso_weekday, lenient_hour, strict_timestamp
+from basketflow.functions.parsing import hour_of, iso_weekday, lenient_hour, micros_between, ntz_seconds, strict_timestamp
 from basketflow.operators.catalog import current_categories
 from basketflow.operators.ranking import argmax_per_group
 from basketflow.plans import sqltext
@@ -121,3 +121,51 @@ SELECT category, hour AS peak_hour, interactions FROM (
   WHERE c.category IS NOT NULL GROUP BY ALL)
 QUALIFY row_number() OVER (PARTITION BY category ORDER BY interactions DESC, hour) = 1
 """
+
+
+def repeat_purchase_interval(transactions: DataFrame, slot_seconds: int = 60, accuracy: int = 10000) -> DataFrame:
+    """Per sale category, how many days pass between a user's consecutive purchases in it.
+
+    Purchases are distinct transactions with a category and a real time.
+    Consecutive gaps come from two places: inside a (user, category, minute)
+    slot (a window over that slot's purchases) and between a slot and the
+    previous non-empty slot (a window over one summary row per slot). No
+    window ever holds a user's whole purchase history, so a user with a large
+    share of the sales is spread over many tasks. Quantiles use
+    ``percentile_approx`` (a bounded digest per category).
+    """
+    keys = ["user_id", "category"]
+    sales = (
+        transactions.select("transaction_id", *keys, strict_timestamp("transaction_ts").alias("ts"))
+        .where(F.col("category").isNotNull() & F.col("ts").isNotNull())
+        .dropDuplicates(["transaction_id"])
+        .withColumn("_slot", F.floor(ntz_seconds("ts") / F.lit(slot_seconds)).cast("bigint"))
+    )
+    in_slot = Window.partitionBy(*keys, "_slot").orderBy("ts")
+    inner = (
+        sales.withColumn("_prev", F.lag("ts").over(in_slot))
+        .where(F.col("_prev").isNotNull())
+        .select("category", micros_between("_prev", "ts").alias("us"))
+    )
+    slots = sales.groupBy(*keys, "_slot").agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    by_key = Window.partitionBy(*keys).orderBy("_slot")
+    across = (
+        slots.withColumn("_prev", F.lag("_last").over(by_key))
+        .where(F.col("_prev").isNotNull())
+        .select("category", micros_between("_prev", "_first").alias("us"))
+    )
+    gaps = inner.unionByName(across).select("category", (F.col("us") / F.lit(86_400_000_000)).alias("days"))
+    q = F.percentile_approx("days", [0.5, 0.9], accuracy)
+    per_gap = gaps.groupBy("category").agg(F.count(F.lit(1)).alias("gaps"), q.alias("q"))
+    repeaters = (
+        sales.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("category").agg(F.count_if(F.col("n") >= 2).alias("repeat_buyers"))
+        .where(F.col("repeat_buyers") > 0)
+    )
+    return repeaters.join(per_gap, "category").select(
+        "category",
+        "repeat_buyers",
+        "gaps",
+        F.col("q")[0].alias("median_gap_days"),
+        F.col("q")[1].alias("p90_gap_days"),
+    )

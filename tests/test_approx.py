@@ -117,3 +117,29 @@ def test_view_to_purchase_lag(spark, folder):
             lo = sum(1 for v in vs if v < est - 1e-9)
             hi = sum(1 for v in vs if v <= est + 1e-9)
             assert lo - 1 <= q * n <= hi + 1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_repeat_purchase_interval(spark, folder):
+    _, rows = duckdb_rows(os.path.join(data_root(), folder), """
+        WITH s AS (SELECT DISTINCT transaction_id, user_id, category,
+                          try_strptime(transaction_ts, '%Y-%m-%d %H:%M:%S') AS ts
+                   FROM shop_transactions
+                   WHERE category IS NOT NULL AND substr(transaction_ts, 1, 4) <> '0000'
+                     AND regexp_full_match(transaction_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')),
+             g AS (SELECT category, user_id, ts - lag(ts) OVER (PARTITION BY user_id, category ORDER BY ts) AS gap
+                   FROM s WHERE ts IS NOT NULL)
+        SELECT category, epoch_us(gap) / 86400000000.0 FROM g WHERE gap IS NOT NULL""")
+    gaps = {}
+    for cat, days in rows:
+        gaps.setdefault(cat, []).append(days)
+    got = {r.category: r for r in an.repeat_purchase_interval(spark, os.path.join(data_root(), folder)).collect()}
+    assert set(got) == set(gaps)
+    for cat, vs in gaps.items():
+        vs.sort()
+        n = len(vs)
+        assert got[cat].gaps == n
+        for q, est in ((0.5, got[cat].median_gap_days), (0.9, got[cat].p90_gap_days)):
+            lo = sum(1 for v in vs if v < est - 1e-9)
+            hi = sum(1 for v in vs if v <= est + 1e-9)
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
