@@ -11,6 +11,12 @@
 ``--landing`` reads the CSV text files below a folder (``landing/...``)
 instead of the ``raw_lines`` table.
 
+    python -m basketflow stream user-counts --feed /feeds/activity --out /results/counts \
+        --checkpoint /checkpoints/counts [--every "1 minute" | --until-empty]
+
+runs a streaming analysis over a feed folder of Parquet files until stopped
+(or, with ``--until-empty``, until the files present are processed).
+
 ``--master`` sets the Spark master for local runs; on a cluster, submit with
 spark-submit and leave it out.
 """
@@ -26,6 +32,26 @@ from basketflow.plans import jobs
 from basketflow.session import build_session
 from basketflow.sources import tables
 from basketflow.sources.landing import read_numbered_lines
+from basketflow.streaming import live
+
+
+def _hourly(spark, feed, out, checkpoint, trigger):
+    return live.start_hourly_activity(spark, feed, out, out + "_late", checkpoint, trigger=trigger)
+
+
+def _landing(spark, feed, out, checkpoint, trigger):
+    return live.start_landing_ingest(spark, feed, out, out + "_quarantine", checkpoint, trigger=trigger)
+
+
+# Streams over one feed folder; late rows and quarantined lines go next to the output.
+STREAMS = {
+    "user-counts": live.start_user_interaction_counts,
+    "dedupe-activity": live.start_dedupe_activity,
+    "hourly-activity": _hourly,
+    "sessions": live.start_activity_sessions,
+    "category-revenue": live.start_category_revenue,
+    "landing-ingest": _landing,
+}
 
 
 def analysis_names() -> list[str]:
@@ -52,6 +78,13 @@ def main(argv: list[str] | None = None) -> None:
     source.add_argument("--data")
     source.add_argument("--landing")
     job.add_argument("--out", required=True)
+    stream = sub.add_parser("stream")
+    stream.add_argument("name", choices=sorted(STREAMS))
+    stream.add_argument("--feed", required=True)
+    stream.add_argument("--out", required=True)
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--every", default="1 minute")
+    stream.add_argument("--until-empty", action="store_true")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -60,6 +93,12 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:38s} {doc}")
         return
     spark = build_session(master=args.master)
+    if args.command == "stream":
+        trigger = {"availableNow": True} if args.until_empty else {"processingTime": args.every}
+        started = STREAMS[args.name](spark, args.feed, args.out, args.checkpoint, trigger=trigger)
+        for query in started if isinstance(started, tuple) else (started,):
+            query.awaitTermination()
+        return
     if args.command == "run":
         result = getattr(analyses, args.name)(spark, args.data)
         if args.out:
