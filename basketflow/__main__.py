@@ -17,6 +17,12 @@ instead of the ``raw_lines`` table.
 runs a streaming analysis over a feed folder of Parquet files until stopped
 (or, with ``--until-empty``, until the files present are processed).
 
+    python -m basketflow write typed-transactions --data /path/to/tables --out /path/folder
+
+writes a cleaned table: ``typed-transactions``, ``transaction-quarantine``
+(accepted and set-aside rows), ``dedupe-activity``, ``activity-ingest`` or
+``transaction-ingest`` (typed landing lines and their quarantine).
+
 ``--master`` sets the Spark master for local runs; on a cluster, submit with
 spark-submit and leave it out.
 """
@@ -28,7 +34,7 @@ import inspect
 import os
 
 from basketflow import analyses
-from basketflow.plans import jobs
+from basketflow.plans import activity, jobs, landing, quality
 from basketflow.session import build_session
 from basketflow.sources import tables
 from basketflow.sources.landing import read_numbered_lines
@@ -54,6 +60,29 @@ STREAMS = {
 }
 
 
+def run_writer(spark, name: str, data: str, out: str) -> None:
+    """Writes one cleaned table below ``out`` and prints what was set aside."""
+    if name == "typed-transactions":
+        rejected = quality.write_typed_transactions(tables.transactions(spark, data), os.path.join(out, "typed"))
+        print(f"rejected rows: {rejected.first().rejected_rows}")
+    elif name == "transaction-quarantine":
+        counts = quality.run_transaction_quarantine(
+            tables.transactions(spark, data), os.path.join(out, "accepted"), os.path.join(out, "quarantine")
+        )
+        for row in counts.orderBy("reason").collect():
+            print(f"{row.reason}: {row.rows}")
+    elif name == "dedupe-activity":
+        print(activity.write_deduplicated_activity(tables.activity(spark, data), os.path.join(out, "activity")))
+    elif name == "activity-ingest":
+        print(landing.run_landing_activity_ingest(
+            tables.raw_lines(spark, data), os.path.join(out, "activity"), os.path.join(out, "quarantine")
+        ))
+    else:
+        print(landing.run_landing_transaction_ingest(
+            tables.raw_lines(spark, data), os.path.join(out, "transactions"), os.path.join(out, "quarantine")
+        ))
+
+
 def analysis_names() -> list[str]:
     return sorted(
         name
@@ -78,6 +107,13 @@ def main(argv: list[str] | None = None) -> None:
     source.add_argument("--data")
     source.add_argument("--landing")
     job.add_argument("--out", required=True)
+    write = sub.add_parser("write")
+    write.add_argument(
+        "name",
+        choices=["typed-transactions", "transaction-quarantine", "dedupe-activity", "activity-ingest", "transaction-ingest"],
+    )
+    write.add_argument("--data", required=True)
+    write.add_argument("--out", required=True)
     stream = sub.add_parser("stream")
     stream.add_argument("name", choices=sorted(STREAMS))
     stream.add_argument("--feed", required=True)
@@ -99,6 +135,9 @@ def main(argv: list[str] | None = None) -> None:
         for query in started if isinstance(started, tuple) else (started,):
             query.awaitTermination()
         return
+    if args.command == "write":
+        run_writer(spark, args.name, args.data, args.out)
+        return
     if args.command == "run":
         result = getattr(analyses, args.name)(spark, args.data)
         if args.out:
