@@ -6,6 +6,8 @@
 * The engagement sample keeps a row when a hash of its values falls in the
   lowest 1% of the hash range, so every run keeps the same rows whatever the
   partitioning, with no shuffle at all before the final small aggregation.
+* Heavy users are found from a hash sample and then counted exactly, so only
+  a bounded set of candidates is ever counted per user.
 """
 
 from __future__ import annotations
