@@ -23,10 +23,12 @@ DIGITS_RE = r"^[0-9]+\z"
 # with substring and range-checked as integers (cheaper than regex groups).
 TIME_SHAPE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
-# One CSV field: a quoted field (doubled quotes inside, optional closing quote
-# and trailing characters up to the next comma) or an unquoted run of
-# non-commas. The look-behind lets empty fields after a comma match.
-CSV_FIELD_RE = r'(?:^|(?<=,))("(?:[^"]|"")*(?:"[^,]*)?|[^,]*)'
+# One CSV field, read after a comma that is put in front of the line: a quoted
+# field (doubled quotes inside, optional closing quote and trailing characters
+# up to the next comma) or an unquoted run of non-commas. `\G` chains each
+# match to the end of the previous one and every match consumes its comma, so
+# an unclosed quote that swallows the rest of the line leaves nothing behind.
+CSV_FIELD_RE = r'\G,("(?:[^"]|"")*(?:"[^,]*)?|[^,]*)'
 
 # Decodes one raw CSV field that starts with a quote: quoted part, then tail.
 CSV_QUOTED_RE = r'^"((?:[^"]|"")*)(?:"([\s\S]*))?\z'
@@ -142,7 +144,7 @@ def csv_fields(c: Column | str) -> Column:
     line gives an empty list.
     """
     c = _col(c)
-    raw = F.regexp_extract_all(c, F.lit(CSV_FIELD_RE), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(CSV_FIELD_RE), 1)
 
     def decode(field: Column) -> Column:
         quoted = F.regexp_extract(field, CSV_QUOTED_RE, 1)
