@@ -90,9 +90,3 @@ def write_csv_report(rows: DataFrame, path: str, mode: str = "errorifexists") ->
         .csv(path)
     )
     return path
-
-
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Writes a result table as Parquet."""
-    df.write.mode(mode).parquet(path)
-    return path
