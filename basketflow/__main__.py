@@ -84,6 +84,7 @@ def run_writer(spark, name: str, data: str, out: str) -> None:
 
 
 def analysis_names() -> list[str]:
+    """Names of every ready-to-run analysis."""
     return sorted(
         name
         for name, fn in inspect.getmembers(analyses, inspect.isfunction)
@@ -92,6 +93,7 @@ def analysis_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parses the command line and runs the chosen analysis, job, writer or stream."""
     parser = argparse.ArgumentParser(prog="basketflow")
     parser.add_argument("--master", default=None)
     sub = parser.add_subparsers(dest="command", required=True)

@@ -65,6 +65,7 @@ def exact_decimal(c: Column | str) -> Column:
 
 
 def is_digits(c: Column | str) -> Column:
+    """True when the text is one or more ASCII digits and nothing else."""
     c = _col(c)
     return F.coalesce(c.rlike(DIGITS_RE), F.lit(False))
 
@@ -165,10 +166,12 @@ def field(fields: Column | str, position: int) -> Column:
 
 
 def hour_of(ts: Column | str) -> Column:
+    """Hour of day (0-23) of a timestamp, as INT."""
     return F.hour(_col(ts)).cast("int")
 
 
 def day_of(ts: Column | str) -> Column:
+    """Calendar date of a timestamp."""
     return F.to_date(_col(ts))
 
 

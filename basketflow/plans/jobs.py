@@ -77,6 +77,7 @@ def conversion_rejects(raw_lines: DataFrame) -> DataFrame:
 
 
 def conversion_report_lines(result: DataFrame) -> DataFrame:
+    """The report text per category: ``ConversionRate: r, TotalRevenue: t`` in Java number notation."""
     value = F.concat(
         F.lit("ConversionRate: "), F.col("conversion_rate").cast("string"),
         F.lit(", TotalRevenue: "), F.col("total_revenue").cast("double").cast("string"),

@@ -60,6 +60,7 @@ def user_profiles(activity: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def log_features(df: DataFrame, columns: list[str]) -> DataFrame:
     # Spend may be negative after refunds; a signed log keeps its order.
+    """Adds a signed log1p column ``_f_<name>`` for each named column."""
     return df.select(
         "*",
         *[(F.signum(F.col(c).cast("double")) * F.log1p(F.abs(F.col(c).cast("double")))).alias(f"_f_{c}") for c in columns],
@@ -148,6 +149,7 @@ def propensity_training_set(
 
 
 def propensity_model(training: DataFrame, reg_param: float = 0.01):
+    """Fits scaler and logistic regression on a training set from ``propensity_training_set``."""
     assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in FEATURES], outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100)
@@ -159,6 +161,7 @@ def propensity_model(training: DataFrame, reg_param: float = 0.01):
 
 
 def score_users(model, features: DataFrame) -> DataFrame:
+    """Purchase probability per user from a fitted propensity model."""
     scored = model.transform(log_features(features, FEATURES))
     return scored.select(
         "user_id", *FEATURES, vector_to_array("probability")[1].alias("purchase_probability")

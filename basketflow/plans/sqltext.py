@@ -9,14 +9,17 @@ from __future__ import annotations
 
 
 def plain_decimal(col: str) -> str:
+    """SQL: true when the text is a plain decimal."""
     return f"coalesce(regexp_full_match({col}, '[+-]?[0-9]+(\\.[0-9]+)?'), false)"
 
 
 def money(col: str) -> str:
+    """SQL: plain-decimal text as cents, else null."""
     return f"(CASE WHEN {plain_decimal(col)} THEN try_cast({col} AS DECIMAL(18,2)) END)"
 
 
 def lenient_hour(col: str) -> str:
+    """SQL: hour of a lenient `yyyy-MM-dd HH:mm:ss` text (24:00:00 is hour 0), else null."""
     shape = "[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01]) ([01][0-9]|2[0-3]|24):[0-5][0-9]:[0-5][0-9]"
     return (
         f"(CASE WHEN coalesce(regexp_full_match({col}, '{shape}'), false) "
@@ -27,6 +30,7 @@ def lenient_hour(col: str) -> str:
 
 
 def strict_ts(col: str) -> str:
+    """SQL: timestamp of an exact `yyyy-MM-dd HH:mm:ss` text naming a real date and time, else null."""
     shape = "[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
     return (
         f"(CASE WHEN coalesce(regexp_full_match({col}, '{shape}'), false) "

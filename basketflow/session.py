@@ -33,6 +33,7 @@ def build_session(
     shuffle_partitions: int | None = None,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
+    """A session with adaptive execution, UTC session time, no web UI and RocksDB streaming state."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)

@@ -18,10 +18,12 @@ RAW_LINES = "raw_lines"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of ``<name>.parquet`` in the data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Lazily reads one of the shop's Parquet tables."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 
 def batch_writer(output_dir: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each micro-batch to its own ``batch=<id>`` folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(output_dir, f"batch={batch_id}"))
 

@@ -25,14 +25,17 @@ def _read(spark: SparkSession, schema, feed_dir: str, max_files_per_trigger: int
 
 
 def activity_feed(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of activity rows from a feed folder."""
     return _read(spark, schemas.ACTIVITY, feed_dir, max_files_per_trigger)
 
 
 def transaction_feed(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of exported transaction rows from a feed folder."""
     return _read(spark, schemas.TRANSACTIONS, feed_dir, max_files_per_trigger)
 
 
 def landing_feed(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of landing lines (raw_lines rows) from a feed folder."""
     return _read(spark, schemas.RAW_LINES, feed_dir, max_files_per_trigger)
 
 

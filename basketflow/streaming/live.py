@@ -51,6 +51,7 @@ def start_user_interaction_counts(
     spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
+    """Keeps per-user interaction counts current in a changelog."""
     counts = (
         activity_feed(spark, feed_dir, max_files_per_trigger)
         .where(F.col("user_id").isNotNull())
@@ -61,6 +62,7 @@ def start_user_interaction_counts(
 
 
 def read_user_interaction_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Current per-user counts."""
     return changelog.current_rows(spark, output_dir, ["user_id"])
 
 
@@ -77,6 +79,7 @@ def start_dedupe_activity(
 
 
 def read_dedupe_activity(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Events written so far, each once."""
     return spark.read.parquet(output_dir)
 
 
@@ -209,6 +212,7 @@ def start_category_conversion(
 
 
 def read_category_conversion(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Current conversion per category, from the current per-product funnels."""
     return conversion_by_category(changelog.current_rows(spark, output_dir, ["product_id"]))
 
 
@@ -233,6 +237,7 @@ def start_category_revenue(
 
 
 def read_category_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Current sales and revenue per category."""
     return changelog.current_rows(spark, output_dir, ["category"])
 
 
@@ -256,6 +261,7 @@ def start_landing_ingest(
 
 
 def read_landing_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Accepted landing lines written so far."""
     return spark.read.parquet(table_dir).drop("batch")
 
 
