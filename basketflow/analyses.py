@@ -330,3 +330,8 @@ def cart_to_purchase_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sale category, how many days pass between a user's consecutive purchases in it."""
     return timing.repeat_purchase_interval(t.transactions(spark, data_dir))
+
+
+def category_price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog category, kept revenue by list-price band and its share of the category."""
+    return revenue.category_price_band_mix(t.transactions(spark, data_dir), t.products(spark, data_dir))

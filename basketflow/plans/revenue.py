@@ -208,3 +208,37 @@ SELECT category, week_start, revenue,
 FROM (SELECT category, CAST(date_trunc('week', ts) AS DATE) AS week_start, sum(amount) AS revenue
       FROM {_DATED} GROUP BY ALL)
 """
+
+
+def category_price_band_mix(transactions: DataFrame, products: DataFrame, bands: int = 4) -> DataFrame:
+    """Per catalog category, kept revenue by list-price band and its share of the category.
+
+    Bands split the current usable catalog prices at their approximate
+    quantiles (``percentile_approx`` over the catalog, a scalar subquery), so
+    band 1 holds the cheapest products. Product revenue is aggregated before
+    the catalog join; the share is a window over at most ``bands`` rows per
+    category.
+    """
+    catalog = usable_catalog(products)
+    cuts = catalog.select(
+        F.percentile_approx(F.col("price").cast("double"), [i / bands for i in range(1, bands)], 10000)
+    ).scalar()
+    band = F.lit(1)
+    for i in range(bands - 1):
+        band = band + (F.col("price").cast("double") > cuts[i]).cast("int")
+    priced = catalog.select("product_id", "category", "price", band.alias("band"))
+    per_band = (
+        product_revenue(transactions)
+        .join(priced, "product_id")
+        .groupBy("category", "band")
+        .agg(
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+            F.count(F.lit(1)).alias("products"),
+            F.sum("total_revenue").cast(MONEY_SUM_TYPE).alias("revenue"),
+        )
+    )
+    total = F.sum("revenue").over(Window.partitionBy("category"))
+    return per_band.withColumn(
+        "share", F.try_divide(F.col("revenue").cast("double"), total.cast("double"))
+    ).select("category", F.col("band").cast("int").alias("band"), "min_price", "max_price", "products", "revenue", "share")

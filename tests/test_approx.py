@@ -143,3 +143,26 @@ def test_repeat_purchase_interval(spark, folder):
             lo = sum(1 for v in vs if v < est - 1e-9)
             hi = sum(1 for v in vs if v <= est + 1e-9)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_price_band_mix(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    got = an.category_price_band_mix(spark, data_dir).collect()
+    ranking = {(r.product_id): r for r in an.product_revenue_ranking(spark, data_dir).collect()}
+    # Every ranked product lies in exactly one band of its category, by its price.
+    total = {}
+    for r in ranking.values():
+        total[r.category] = total.get(r.category, 0) + r.total_revenue
+    by_cat = {}
+    for g in got:
+        by_cat.setdefault(g.category, []).append(g)
+    assert set(by_cat) == set(total)
+    for cat, rows in by_cat.items():
+        assert sum(r.revenue for r in rows) == total[cat]
+        assert sum(r.products for r in rows) == sum(1 for r in ranking.values() if r.category == cat)
+        rows.sort(key=lambda r: r.band)
+        for a, b in zip(rows, rows[1:]):
+            assert a.max_price <= b.min_price
+        if total[cat] != 0:
+            assert abs(sum(r.share for r in rows) - 1.0) < 1e-9
