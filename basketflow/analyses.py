@@ -335,3 +335,8 @@ def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalog category, kept revenue by list-price band and its share of the category."""
     return revenue.category_price_band_mix(t.transactions(spark, data_dir), t.products(spark, data_dir))
+
+
+def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the share of its sale lines that are refunds, and the amount refunded."""
+    return revenue.product_return_rate(t.transactions(spark, data_dir))

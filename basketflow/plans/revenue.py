@@ -242,3 +242,35 @@ def category_price_band_mix(transactions: DataFrame, products: DataFrame, bands:
     return per_band.withColumn(
         "share", F.try_divide(F.col("revenue").cast("double"), total.cast("double"))
     ).select("category", F.col("band").cast("int").alias("band"), "min_price", "max_price", "products", "revenue", "share")
+
+
+def product_return_rate(transactions: DataFrame) -> DataFrame:
+    """Per product, the share of its sale lines that are refunds, and the amount refunded.
+
+    Lines with a product and a plain-decimal revenue count, full copies once;
+    a refund is a negative amount.
+    """
+    lines = (
+        transactions.where(F.col("product_id").isNotNull() & money("revenue").isNotNull())
+        .distinct()
+        .select("product_id", money("revenue").alias("amount"))
+    )
+    refund = F.col("amount") < 0
+    return (
+        lines.groupBy("product_id")
+        .agg(
+            F.count(F.lit(1)).alias("sale_lines"),
+            F.count_if(refund).alias("refund_lines"),
+            F.coalesce(F.sum(F.when(refund, -F.col("amount"))), F.lit(0)).cast(MONEY_SUM_TYPE).alias("refunded"),
+        )
+        .withColumn("refund_rate", F.col("refund_lines") / F.col("sale_lines"))
+    )
+
+
+PRODUCT_RETURN_RATE_SQL = f"""
+SELECT product_id, count(*) AS sale_lines, count(*) FILTER (WHERE amount < 0) AS refund_lines,
+       coalesce(sum(-amount) FILTER (WHERE amount < 0), 0) AS refunded,
+       (count(*) FILTER (WHERE amount < 0))::DOUBLE / count(*) AS refund_rate
+FROM (SELECT DISTINCT *, {sqltext.money('revenue')} AS amount FROM shop_transactions)
+WHERE product_id IS NOT NULL AND amount IS NOT NULL GROUP BY product_id
+"""
