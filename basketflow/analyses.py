@@ -340,3 +340,8 @@ def category_price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the share of its sale lines that are refunds, and the amount refunded."""
     return revenue.product_return_rate(t.transactions(spark, data_dir))
+
+
+def category_mismatch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, kept revenue as filed on the sales against revenue by current catalog category."""
+    return quality.category_mismatch_impact(t.transactions(spark, data_dir), t.products(spark, data_dir))

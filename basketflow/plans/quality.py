@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.functions.parsing import exact_decimal, is_plain_decimal, lenient_hour, money, strict_timestamp
+from basketflow.functions.parsing import MONEY_SUM_TYPE, exact_decimal, is_plain_decimal, lenient_hour, money, strict_timestamp
 from basketflow.operators.catalog import current_catalog
 from basketflow.plans import sqltext
 
@@ -210,3 +210,43 @@ def write_typed_transactions(transactions: DataFrame, path: str, mode: str = "er
     """Writes the typed transaction table; returns one row with the rejected-row count."""
     typed_transactions(transactions).write.mode(mode).parquet(path)
     return typed_transaction_rejects(transactions)
+
+
+def category_mismatch_impact(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category, kept revenue as filed on the sales against revenue by current catalog category.
+
+    The conversion analysis files revenue under the sale's category and the
+    revenue ranking under the catalog's; this shows how far the two disagree.
+    Sales are summed per (product, sale category) first, so the catalog join
+    meets one row per pair.
+    """
+    sales = (
+        transactions.where(F.col("product_id").isNotNull())
+        .select("product_id", "category", money("revenue").alias("amount"))
+        .where(F.col("amount").isNotNull())
+        .groupBy("product_id", "category")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    cats = current_catalog(products).select("product_id", F.col("category").alias("catalog_category"))
+    joined = sales.join(cats, "product_id", "left")
+    by_sale = joined.groupBy("category").agg(F.sum("amount").alias("by_sale"))
+    by_catalog = joined.groupBy(F.col("catalog_category").alias("category")).agg(F.sum("amount").alias("by_catalog"))
+    both = by_sale.join(by_catalog, by_sale["category"].eqNullSafe(by_catalog["category"]), "full")
+    return both.select(
+        F.coalesce(by_sale["category"], by_catalog["category"]).alias("category"),
+        F.coalesce("by_sale", F.lit(0)).cast(MONEY_SUM_TYPE).alias("revenue_by_sale_category"),
+        F.coalesce("by_catalog", F.lit(0)).cast(MONEY_SUM_TYPE).alias("revenue_by_catalog_category"),
+    ).withColumn("difference", F.col("revenue_by_sale_category") - F.col("revenue_by_catalog_category"))
+
+
+CATEGORY_MISMATCH_IMPACT_SQL = f"""
+WITH s AS (SELECT t.category, c.category AS catalog_category, {sqltext.money('t.revenue')} AS amount
+           FROM shop_transactions t LEFT JOIN {sqltext.CURRENT_CATALOG} c ON t.product_id = c.product_id
+           WHERE t.product_id IS NOT NULL AND {sqltext.money('t.revenue')} IS NOT NULL),
+     a AS (SELECT category, sum(amount) AS v FROM s GROUP BY category),
+     b AS (SELECT catalog_category AS category, sum(amount) AS v FROM s GROUP BY catalog_category)
+SELECT coalesce(a.category, b.category) AS category,
+       coalesce(a.v, 0) AS revenue_by_sale_category, coalesce(b.v, 0) AS revenue_by_catalog_category,
+       coalesce(a.v, 0) - coalesce(b.v, 0) AS difference
+FROM a FULL OUTER JOIN b ON a.category IS NOT DISTINCT FROM b.category
+"""

@@ -52,6 +52,7 @@ CASES = {
     "category_weekly_revenue_share": (an.category_weekly_revenue_share, revenue.CATEGORY_WEEKLY_REVENUE_SHARE_SQL),
     "cart_to_purchase_by_hour": (an.cart_to_purchase_by_hour, activity.CART_TO_PURCHASE_BY_HOUR_SQL),
     "product_return_rate": (an.product_return_rate, revenue.PRODUCT_RETURN_RATE_SQL),
+    "category_mismatch_impact": (an.category_mismatch_impact, quality.CATEGORY_MISMATCH_IMPACT_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
