@@ -54,7 +54,6 @@ def _conversion_transactions(raw_lines: DataFrame) -> DataFrame:
     return lines.where((F.col("n_fields") >= 6) & (field("fields", 1) != F.lit("TransactionID"))).select(
         field("fields", 3).alias("category"),
         field("fields", 4).alias("product_id"),
-        field("fields", 6).alias("revenue_text"),
         money(field("fields", 6)).alias("amount"),
     )
 
