@@ -345,3 +345,8 @@ def product_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_mismatch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, kept revenue as filed on the sales against revenue by current catalog category."""
     return quality.category_mismatch_impact(t.transactions(spark, data_dir), t.products(spark, data_dir))
+
+
+def hourly_cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of day of a pair's first add-to-cart, carted user-product pairs and those never bought."""
+    return act.hourly_cart_abandonment(t.activity(spark, data_dir))

@@ -361,3 +361,34 @@ SELECT CAST(hour(c.activity_ts) AS INTEGER) AS hour, count(*) AS cart_rows,
 FROM k c LEFT JOIN p ON c.user_id = p.user_id AND c.product_id = p.product_id
 WHERE c.activity_type = 'AddToCart' GROUP BY 1
 """
+
+
+def hourly_cart_abandonment(activity: DataFrame) -> DataFrame:
+    """Per hour of day of a pair's first add-to-cart, carted user-product pairs and those never bought."""
+    t = F.col("activity_type")
+    pairs = (
+        activity.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy("user_id", "product_id")
+        .agg(
+            F.min(F.when(t == "AddToCart", F.col("activity_ts"))).alias("first_cart"),
+            F.max(F.coalesce(t == "Purchase", F.lit(False))).alias("bought"),
+        )
+        .where(F.col("first_cart").isNotNull())
+    )
+    return (
+        pairs.groupBy(hour_of("first_cart").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("carted_pairs"), F.count_if(~F.col("bought")).alias("abandoned_pairs"))
+        .withColumn("abandonment_rate", F.col("abandoned_pairs") / F.col("carted_pairs"))
+    )
+
+
+HOURLY_CART_ABANDONMENT_SQL = """
+WITH p AS (SELECT user_id, product_id,
+                  min(activity_ts) FILTER (WHERE activity_type = 'AddToCart') AS first_cart,
+                  coalesce(bool_or(activity_type = 'Purchase'), false) AS bought
+           FROM shop_activity WHERE user_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL)
+SELECT CAST(hour(first_cart) AS INTEGER) AS hour, count(*) AS carted_pairs,
+       count(*) FILTER (WHERE NOT bought) AS abandoned_pairs,
+       (count(*) FILTER (WHERE NOT bought))::DOUBLE / count(*) AS abandonment_rate
+FROM p WHERE first_cart IS NOT NULL GROUP BY 1
+"""

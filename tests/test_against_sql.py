@@ -53,6 +53,7 @@ CASES = {
     "cart_to_purchase_by_hour": (an.cart_to_purchase_by_hour, activity.CART_TO_PURCHASE_BY_HOUR_SQL),
     "product_return_rate": (an.product_return_rate, revenue.PRODUCT_RETURN_RATE_SQL),
     "category_mismatch_impact": (an.category_mismatch_impact, quality.CATEGORY_MISMATCH_IMPACT_SQL),
+    "hourly_cart_abandonment": (an.hourly_cart_abandonment, activity.HOURLY_CART_ABANDONMENT_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
