@@ -125,7 +125,7 @@ def learned_stems(rows: Iterable[tuple[str, int]], least: int = 6, ratio: float
         odds = ((n + 0.1) / (texts[1] + 0.2)) / ((counts[0][stem] + 0.1) / (texts[0] + 0.2))
         if n >= least and odds >= ratio and not any(stem[:k] in found for k in range(4, len(stem))):
             found[stem] = min(6.5, max(LISTED, math.log(odds)))
-    longest = {s: max((t for t, n in counts[1].items() if t.startswith(s) and n >= 0.98 * counts[1][s]), key=len) for s in found}
+    longest = {s: max((t for t, n in counts[1].items() if t.startswith(s) and n >= 0.9 * counts[1][s]), key=len) for s in found}
     return {longest[s]: weight for s, weight in found.items()}
 
 
