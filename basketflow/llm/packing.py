@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.llm.byte_bpe import SPLIT, ByteBpe, ship
-from basketflow.llm.tables import batch, settle
+from basketflow.llm.tables import batch, sent_if_small, settle
 
 #: Sources with a queue of their own, largest first; all others share one more queue.
 OWN_QUEUES = 2000
@@ -66,41 +66,40 @@ class Schedule:
         rest = self.totals % quantum
         self.tails = self.full.sum() * quantum + np.cumsum(rest) - rest
 
-    def _due(self, queue: np.ndarray | int, number: np.ndarray) -> np.ndarray:
-        return (number + 0.5) / self.shares[queue]
-
-    def places(self, queue: int, first: int, last: int) -> np.ndarray:
-        """The place in the packed stream of the quanta ``first`` to ``last`` - 1 of a queue."""
-        numbers = np.arange(first, last)
-        due, places = self._due(queue, numbers), np.zeros(len(numbers), np.int64)
-        for other in range(len(self.totals)):
-            near = np.floor(due * self.shares[other] - 0.5).astype(np.int64) - 1
+    def places(self, queues: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """The place in the packed stream of quanta, given by queue and number within it."""
+        due, places = (numbers + 0.5) / self.shares[queues], np.zeros(len(numbers), np.int64)
+        for other, share in enumerate(self.shares):
+            near = np.floor(due * share - 0.5).astype(np.int64) - 1
             served = near.copy()
             for step in range(4):
-                theirs = self._due(other, near + step)
-                served += (theirs < due) | ((theirs == due) & (other < queue))
-            places += numbers if other == queue else np.clip(served, 0, self.full[other])
-        places *= self.quantum
-        places[numbers >= self.full[queue]] = self.tails[queue]  # what is left of a queue goes behind all full quanta
-        return places
-
-    def pieces(self, queue: int, start: int, size: int, length: int) -> np.ndarray:
-        """Rows of (start in the document, length, place in the stream), none across a sequence's end."""
+                theirs = (near + step + 0.5) / share
+                served += (theirs < due) | ((theirs == due) & (other < queues))
+            places += np.where(queues == other, numbers, np.clip(served, 0, self.full[other]))
+        # What is left of a queue goes behind all full quanta.
+        return np.where(numbers < self.full[queues], places * self.quantum, self.tails[queues])
+
+    def pieces(self, queues: np.ndarray, starts: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
+        """How documents are cut, none across a sequence's end.
+
+        Documents are given by queue, start within it and size; the rows are
+        (index of the document, start in it, length, place in the stream).
+        """
         q = self.quantum
-        first, last = start // q, -(-(start + size) // q)
-        begins = np.maximum(np.arange(first, last) * q, start)
-        ends = np.minimum((np.arange(first, last) + 1) * q, start + size)
-        at = self.places(queue, first, last) + begins - np.arange(first, last) * q
-        cut = (at // length + 1) * length - at
-        over = cut < ends - begins
-        begins, at, ends = (np.concatenate([a, b]) for a, b in ((begins, (begins + cut)[over]), (at, (at + cut)[over]), (np.where(over, begins + cut, ends), ends[over])))
-        order = np.argsort(begins, kind="stable")
-        begins, at, ends = begins[order], at[order], ends[order]
+        first = starts // q
+        counts = -(-(starts + sizes) // q) - first
+        owner = np.repeat(np.arange(len(starts)), counts)
+        numbers = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + first[owner]
+        begins, ends = np.maximum(numbers * q, starts[owner]), np.minimum((numbers + 1) * q, (starts + sizes)[owner])
+        at = self.places(queues[owner], numbers) + begins - numbers * q
+        cut = begins + length - at % length
+        over = np.flatnonzero(cut < ends)
+        owner, at, ends, begins = np.insert(owner, over + 1, owner[over]), np.insert(at, over + 1, (at + cut - begins)[over]), np.insert(ends, over, cut[over]), np.insert(begins, over + 1, cut[over])
         new = np.ones(len(begins), bool)
-        new[1:] = (at[1:] != at[:-1] + ends[:-1] - begins[:-1]) | (at[1:] % length == 0)
+        new[1:] = (owner[1:] != owner[:-1]) | (at[1:] != at[:-1] + ends[:-1] - begins[:-1]) | (at[1:] % length == 0)
         heads = np.flatnonzero(new)
-        lasts = np.append(heads[1:], len(begins)) - 1
-        return np.stack([begins[heads] - start, ends[lasts] - begins[heads], at[heads]], 1)
+        lasts = np.append(heads[1:], len(begins))[: len(heads)] - 1
+        return np.stack([owner[heads], begins[heads] - starts[owner[heads]], ends[lasts] - begins[heads], at[heads]], 1)
 
 
 def pack(
@@ -153,13 +152,15 @@ def pack(
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
             out: list[list] = [[] for _ in schema]
-            for r in rows.to_pylist():
-                ids = np.frombuffer(r["ids"], "<u4" if r["wide"] else "<u2").astype("<u4")
-                for start, size, at in schedule.pieces(r["queue"], r["ahead"] + r["before"], r["n"], length).tolist():
-                    piece = ids[start : start + size].tobytes()
-                    for column, value in zip(out, (r["doc_id"], r["source"], start, size, zlib.crc32(piece), r["n"], at // length, at % length, piece)):
-                        column.append(value)
+            number = lambda name: rows[name].to_numpy(zero_copy_only=False).astype(np.int64)
+            cuts = schedule.pieces(number("queue"), number("ahead") + number("before"), number("n"), length)
+            documents = rows.select(["doc_id", "source", "n"]).to_pylist()
+            ids = [np.frombuffer(i.as_buffer(), "<u4" if wide else "<u2").astype("<u4") for i, wide in zip(rows["ids"], rows["wide"].to_pylist())]
+            for i, start, size, at in cuts.tolist():
+                piece, r = ids[i][start : start + size].tobytes(), documents[i]
+                for column, value in zip(out, (r["doc_id"], r["source"], start, size, zlib.crc32(piece), r["n"], at // length, at % length, piece)):
+                    column.append(value)
             yield batch(schema, *out)
 
     types = "doc_id long, source string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return tokens.join(starts, ["source", "part"]).mapInArrow(place, types + ", ids binary" * with_ids)
+    return tokens.join(sent_if_small(settle(starts, "packing-starts")), ["source", "part"]).mapInArrow(place, types + ", ids binary" * with_ids)

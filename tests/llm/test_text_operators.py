@@ -58,9 +58,9 @@ def test_sequences_keep_the_mixture():
     schedule = packing.Schedule([600_000, 300_000, 100_000], [0.6, 0.3, 0.1], 128)
     given = np.zeros((3, 1_000_000 // 2048 + 1))
     for queue, total in enumerate(schedule.totals.tolist()):
-        for start in range(0, total, 5000):
-            for _, size, at in schedule.pieces(queue, start, min(5000, total - start), 2048).tolist():
-                given[queue, at // 2048] += size
+        starts = np.arange(0, total, 5000)
+        for _, _, size, at in schedule.pieces(np.full(len(starts), queue), starts, np.minimum(5000, total - starts), 2048).tolist():
+            given[queue, at // 2048] += size
     assert (given.sum(0)[:-1] == 2048).all()
     assert np.abs(given[:, :-1] / 2048 - [[0.6], [0.3], [0.1]]).max() < 0.1
     assert np.abs(np.cumsum(given[:, :-2], 1) - np.outer([0.6, 0.3, 0.1], np.arange(1, given.shape[1] - 1) * 2048)).max() <= 256
