@@ -71,7 +71,7 @@ def deduplicate_lines(documents: DataFrame, similarity: float = 0.8) -> DataFram
 
     dropped = lines.select("line_id", "row_id", "at").join(sent_if_small(repeated), "line_id").where("row_id != kept_row or at != kept_at")
     dropped = settle(dropped.groupBy("row_id").agg(F.collect_set("at").alias("dropped")), "line-drops")
-    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_id")).join(sent_if_small(dropped), "row_id", "left")
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_id")).join(sent_if_small(dropped, "dropped"), "row_id", "left")
     stays = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("dropped", i))
     text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(stays, "\n"))
     others = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("kept_text", "n_dropped")]

@@ -136,7 +136,7 @@ def _contexts(wanted: DataFrame, texts: DataFrame, length: int) -> DataFrame:
             yield batch(schema, *out)
 
     by_text = settle(wanted.groupBy("text_id", "doc_id").agg(F.collect_list(F.struct("anchor", "at")).alias("marks")), "repeat-marks")
-    return texts.join(sent_if_small(by_text), ["text_id", "doc_id"]).select("text", "text_id", "marks").mapInArrow(run, "anchor long, text_id long, at long, after binary, before binary")
+    return texts.join(sent_if_small(by_text, "marks"), ["text_id", "doc_id"]).select("text", "text_id", "marks").mapInArrow(run, "anchor long, text_id long, at long, after binary, before binary")
 
 
 def _scanned(contexts: DataFrame, length: int) -> DataFrame:
@@ -205,10 +205,17 @@ def merged(spans: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
 
 def _with_spans(documents: DataFrame, length: int) -> DataFrame:
     """``row`` (all columns of a document), ``text_id``, ``text`` and ``found`` (its repeated stretches)."""
+    schema = pa.schema([("text_id", pa.int64()), ("found", pa.list_(pa.list_(pa.int64())))])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield batch(schema, rows["text_id"], [list(map(list, merged(found, 1 << 62))) for found in rows["found"].to_pylist()])
+
     spans = repeated_passages(documents, length).groupBy("text_id").agg(F.collect_set(F.array("begin", "end")).alias("found"))
+    spans = spans.mapInArrow(merge, "text_id long, found array<array<long>>")
     text = F.coalesce("text", F.lit(""))
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64(text).alias("text_id"), text.alias("text"))
-    return rows.join(sent_if_small(settle(spans, "repeat-spans")), "text_id", "left")
+    return rows.join(sent_if_small(settle(spans, "repeat-spans"), "found"), "text_id", "left")
 
 
 def _kept(data: bytes, runs: list[tuple[int, int]]) -> bytes:

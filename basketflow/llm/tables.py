@@ -26,13 +26,17 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-#: A table of so few rows may be sent to every executor; with the narrow rows used here that is about 50 MB.
+#: Tables with so few entries may be sent to every executor; with the narrow rows used here that is about 50 MB.
 FEW = 1_000_000
 
 
-def sent_if_small(df: DataFrame) -> DataFrame:
-    """A settled, narrow table, marked for broadcast when it has few rows; larger ones are joined by a shuffle."""
-    return F.broadcast(df) if df.count() <= FEW else df
+def sent_if_small(df: DataFrame, lists: str | None = None) -> DataFrame:
+    """A settled, narrow table, marked for broadcast when it is small; larger ones are joined by a shuffle.
+
+    ``lists`` names an array column, whose elements then count as entries too.
+    """
+    entries = df.agg(F.count("*") + F.coalesce(F.sum(F.size(lists)), F.lit(0)) if lists else F.count("*")).first()[0]
+    return F.broadcast(df) if entries <= FEW else df
 
 
 def text_blocks(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
