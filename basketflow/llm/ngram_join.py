@@ -24,6 +24,8 @@ from basketflow.llm.tables import batch, sent_if_small, settle, text_blocks
 from basketflow.llm.word_hashes import SPACES, byte_classes, mixed, sequences, words
 
 INSIDE, CODES = byte_classes(SPACES)
+#: A set's sketch counts its shingles in so many groups; two sets share at most the sum of the smaller counts.
+SKETCH = 128
 #: Shingles are counted in 2**17 groups, so what goes to the driver and back has a fixed size.
 GROUP_BITS = 17
 REST = np.uint64(64 - GROUP_BITS)
@@ -44,21 +46,22 @@ def _set_id(shingles: np.ndarray) -> int:
 
 def _measure(documents: DataFrame, width: int) -> DataFrame:
     """A row for every document with its set's size and number, and rows with counts of shingle groups."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_id", pa.int64()), ("shingles", pa.int32()), ("texts", pa.int64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_id", pa.int64()), ("sketch", pa.binary()), ("shingles", pa.int32()), ("texts", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << GROUP_BITS, np.int64)
         for rows in batches:
-            sizes, ids = [], []
+            sizes, ids, sketches = [], [], []
             for shingles in shingle_sets(rows["text"], width):
                 np.add.at(counts, (shingles >> REST).astype(np.int64), 1)
                 sizes.append(len(shingles))
                 ids.append(_set_id(shingles) if len(shingles) else None)
-            yield batch(schema, rows["doc_id"], sizes, ids, [None] * len(ids), [None] * len(ids))
+                sketches.append(np.bincount((shingles % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH).astype("<u4").tobytes())
+            yield batch(schema, rows["doc_id"], sizes, ids, sketches, [None] * len(ids), [None] * len(ids))
         met = np.flatnonzero(counts)
-        yield batch(schema, [None] * len(met), [None] * len(met), [None] * len(met), met, counts[met])
+        yield batch(schema, *[[None] * len(met)] * 4, met, counts[met])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, set_id long, shingles int, texts long")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, set_id long, sketch binary, shingles int, texts long")
 
 
 def _ranks(measured: DataFrame) -> np.ndarray:
@@ -95,8 +98,25 @@ def _postings(documents: DataFrame, width: int, percent: int, ranks: np.ndarray)
     return documents.select("doc_id", "text").mapInArrow(run, "token long, set_id long, n int, at int")
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, reps: DataFrame, width: int, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, measured: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sketches allow enough shared shingles."""
+    ids = settle(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct(), "ngram-pair-sets")
+    sketches = measured.select("set_id", "sketch").join(sent_if_small(ids), "set_id").dropDuplicates(["set_id"])
+    both = pairs.join(sketches.toDF("a", "a_sketch"), "a").join(sketches.toDF("b", "b_sketch"), "b")
+    result = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            x, y = (np.frombuffer(b"".join(rows[c].to_pylist()), "<u4").reshape(-1, SKETCH).astype(np.int64) for c in ("a_sketch", "b_sketch"))
+            shared = np.minimum(x, y).sum(1)
+            yield batch(result, rows["a"], rows["b"]).filter(pa.array(100 * shared >= percent * (x.sum(1) + y.sum(1) - shared)))
+
+    return both.mapInArrow(compare, "a long, b long")
+
+
+def _verified(pairs: DataFrame, documents: DataFrame, measured: DataFrame, reps: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose whole sets are similar enough."""
+    pairs = settle(_possible(pairs, measured, percent), "ngram-pairs")
     schema = pa.schema([("set_id", pa.int64()), ("shingles", pa.binary())])
     needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select(F.col("b").alias("set_id"))).distinct().join(reps, "set_id")
 
@@ -149,8 +169,8 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     reach = lambda a, an, b, bn: F.least(an - a, bn - b) * (100 + percent) >= percent * (an + bn)
     leader = F.col("leader")
     first = shared.where((leader.set_id != F.col("set_id")) & reach(F.col("at"), F.col("n"), leader["at"], leader.n))
-    first = first.select(leader.set_id.alias("a"), F.col("set_id").alias("b")).distinct()
-    links = settle(_verified(first, documents, reps, width, percent), "ngram-links")
+    first = settle(first.select(leader.set_id.alias("a"), F.col("set_id").alias("b")).distinct(), "ngram-first-pairs")
+    links = settle(_verified(first, documents, measured, reps, width, percent), "ngram-links")
     groups = connected(links)
 
     grouped = shared.drop("leader").join(groups, shared.set_id == groups.node, "left").withColumn("component", F.coalesce("component", "set_id")).drop("node")
@@ -163,7 +183,7 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     second = small.join(large, ["token", "block"]).where(fits & (F.col("a_component") != F.col("b_component")) & reach(F.col("a_at"), F.col("a_n"), F.col("b_at"), F.col("b_n")))
     second = second.select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct()
     tried = first.union(first.select("b", "a"))
-    more = _verified(settle(second.join(tried, ["a", "b"], "left_anti"), "ngram-second-pairs"), documents, reps, width, percent)
+    more = _verified(settle(second.join(tried, ["a", "b"], "left_anti"), "ngram-second-pairs"), documents, measured, reps, width, percent)
     root = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_root"))
     bridges = more.join(root("a"), "a", "left").join(root("b"), "b", "left").select(F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b"))
     bridged = connected(bridges).toDF("root", "joined")
