@@ -28,10 +28,11 @@ TIME_SHAPE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # up to the next comma) or an unquoted run of non-commas. `\G` chains each
 # match to the end of the previous one and every match consumes its comma, so
 # an unclosed quote that swallows the rest of the line leaves nothing behind.
-CSV_FIELD_RE = r'\G,("(?:[^"]|"")*(?:"[^,]*)?|[^,]*)'
+# The possessive quantifiers keep the matcher from recursing over long fields.
+CSV_FIELD_RE = r'\G,("(?:[^"]++|"")*+(?:"[^,]*)?|[^,]*)'
 
 # Decodes one raw CSV field that starts with a quote: quoted part, then tail.
-CSV_QUOTED_RE = r'^"((?:[^"]|"")*)(?:"([\s\S]*))?\z'
+CSV_QUOTED_RE = r'^"((?:[^"]++|"")*+)(?:"([\s\S]*))?\z'
 
 MONEY_TYPE = "decimal(18,2)"
 MONEY_SUM_TYPE = "decimal(28,2)"
@@ -47,15 +48,15 @@ def is_plain_decimal(c: Column | str) -> Column:
     return F.coalesce(c.rlike(PLAIN_DECIMAL_RE), F.lit(False))
 
 
-def money(c: Column | str) -> Column:
+def money(c: Column | str, kind: str = MONEY_SUM_TYPE) -> Column:
     """Plain-decimal text rounded half away from zero to cents, else null.
 
-    Casting the exact decimal text to ``decimal(18,2)`` rounds half-up on the
-    exact value (never through a binary double). Values too wide for
-    ``decimal(18,2)`` become null and are treated as unusable.
+    Casting the exact decimal text rounds half-up on the exact value (never
+    through a binary double). Values too wide for ``kind`` become null;
+    amounts to be summed are as wide as the totals.
     """
     c = _col(c)
-    return F.when(is_plain_decimal(c), c.try_cast(MONEY_TYPE))
+    return F.when(is_plain_decimal(c), c.try_cast(kind))
 
 
 def exact_decimal(c: Column | str) -> Column:

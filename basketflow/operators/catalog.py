@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.functions.parsing import is_plain_decimal, money
+from basketflow.functions.parsing import MONEY_TYPE, is_plain_decimal, money
 
 CATALOG_COLUMNS = ["product_id", "product_name", "category", "price", "line_no"]
 
@@ -38,5 +38,5 @@ def usable_catalog(products: DataFrame) -> DataFrame:
     """
     usable = products.where(F.col("category").isNotNull() & is_plain_decimal("price"))
     return current_catalog(usable).select(
-        "product_id", "product_name", "category", money("price").alias("price"), "line_no"
+        "product_id", "product_name", "category", money("price", MONEY_TYPE).alias("price"), "line_no"
     )

@@ -32,7 +32,7 @@ def activity_duplicates(activity: DataFrame) -> DataFrame:
 
 def dedupe_activity(activity: DataFrame) -> DataFrame:
     """Each logged event once; copies are identical, so any copy may stay."""
-    return activity.dropDuplicates(["log_id"])
+    return activity.distinct()
 
 
 def activity_sessions(activity: DataFrame, gap_seconds: int = 1800) -> DataFrame:

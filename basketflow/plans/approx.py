@@ -6,8 +6,8 @@
 * The engagement sample keeps a row when a hash of its values falls in the
   lowest 1% of the hash range, so every run keeps the same rows whatever the
   partitioning, with no shuffle at all before the final small aggregation.
-* Heavy users are found from a hash sample and then counted exactly, so only
-  a bounded set of candidates is ever counted per user.
+* Heavy users are looked for in the hash buckets that hold enough rows, and
+  only users in those few buckets are counted one by one.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ DISTINCT_RSD = 0.01
 # Accuracy parameter of percentile_approx: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 SAMPLE_BUCKETS = 10000
+# Hash buckets of user ids in the search for heavy users.
+USER_BUCKETS = 65536
 
 
 def approx_distinct_users_per_category(activity: DataFrame, products: DataFrame) -> DataFrame:
@@ -43,33 +45,20 @@ def approx_daily_active_users(activity: DataFrame) -> DataFrame:
     )
 
 
-def approx_heavy_users(activity: DataFrame, share: float = 0.01, sample_rows: int = 1_000_000) -> DataFrame:
+def approx_heavy_users(activity: DataFrame, share: float = 0.01) -> DataFrame:
     """Users holding at least ``share`` of all rows with a user, found in bounded memory.
 
-    1. A reproducible hash sample of about ``sample_rows`` rows is counted per
-       user; users with at least half the share in the sample become
-       candidates. Sample shares add up to one, so there are at most
-       ``2 / share`` candidates, a proven bound that makes broadcasting them safe.
-       With a million sampled rows a user at the full share falls below half of
-       it only with vanishing probability; below that many rows the sample is
-       the whole table.
-    2. Only candidates are counted exactly (a semi-join against the broadcast
-       candidates, then a grouped count), and those reaching the share of the
-       row total are reported with their exact counts.
-
-    Neither step shuffles more than a bounded number of rows per task, however
-    many users there are. The totals are scalar subqueries, not joins.
+    1. Rows are counted per hash bucket of the user id, at most ``USER_BUCKETS``
+       groups in any task. A heavy user's bucket holds at least the share, so
+       none can be missed, and there are at most ``1 / share`` such buckets.
+    2. Only users in those buckets are counted one by one.
     """
-    rows = activity.where(F.col("user_id").isNotNull())
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS))
+    rows = activity.where(F.col("user_id").isNotNull()).select("user_id", bucket.alias("bucket"))
     total = rows.select(F.count(F.lit(1))).scalar()
-    fraction = F.least(F.lit(1.0), F.lit(float(sample_rows)) / total)
-    # Copies of an event share its log id, so they are sampled together.
-    bucket = F.pmod(F.xxhash64("log_id"), F.lit(1 << 20))
-    sampled = rows.where(bucket < fraction * F.lit(1 << 20)).groupBy("user_id").agg(F.count(F.lit(1)).alias("s"))
-    sample_total = sampled.select(F.sum("s")).scalar()
-    candidates = sampled.where(F.col("s") >= sample_total * F.lit(share / 2)).select("user_id")
+    full = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= total * F.lit(share)).select("bucket")
     counts = (
-        rows.join(F.broadcast(candidates), "user_id", "left_semi")
+        rows.join(F.broadcast(full), "bucket", "left_semi")
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("interactions"))
     )

@@ -140,7 +140,7 @@ def propensity_training_set(
     activity: DataFrame, transactions: DataFrame, horizon_days: int = 14, lookback_days: int = 28
 ) -> DataFrame:
     """Features before a past cut-off and whether the user bought in the following horizon."""
-    last = activity.select(F.max("activity_ts")).scalar()
+    last = activity.select(F.max("received_ts")).scalar()  # no client clock moves it
     cutoff = last - F.expr(f"INTERVAL {horizon_days} DAYS")
     users = activity.where(F.col("user_id").isNotNull() & (F.col("activity_ts") < cutoff)).select("user_id").distinct()
     feats = _features_at(activity, users, cutoff, lookback_days)
@@ -173,7 +173,7 @@ def purchase_propensity(
 ) -> DataFrame:
     """Every user's chance of purchasing in the next ``horizon_days``, from recent activity."""
     model = propensity_model(propensity_training_set(activity, transactions, horizon_days, lookback_days))
-    last = activity.select(F.max("activity_ts")).scalar()
+    last = activity.select(F.max("received_ts")).scalar()  # no client clock moves it
     users = activity.where(F.col("user_id").isNotNull()).select("user_id").distinct()
     end = last + F.expr("INTERVAL 1 MICROSECOND")
     return score_users(model, _features_at(activity, users, end, lookback_days))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketflow.functions.parsing import MONEY_SUM_TYPE, exact_decimal, is_plain_decimal, lenient_hour, money, strict_timestamp
+from basketflow.functions.parsing import MONEY_SUM_TYPE, MONEY_TYPE, exact_decimal, is_plain_decimal, lenient_hour, money, strict_timestamp
 from basketflow.operators.catalog import current_catalog
 from basketflow.plans import sqltext
 
@@ -44,7 +44,7 @@ def unknown_product_references(
 
 def category_mismatch(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Sales whose recorded category differs exactly from the product's current category."""
-    sales = transactions.select("transaction_id", "product_id", "category").dropDuplicates(["transaction_id"])
+    sales = transactions.select("transaction_id", "product_id", "category").distinct()
     cats = current_catalog(products).select("product_id", F.col("category").alias("catalog_category"))
     return (
         sales.join(cats, "product_id")
@@ -57,7 +57,7 @@ def unit_price_check(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Each sale's revenue per unit against the current list price, as exact decimals."""
     sales = (
         transactions.select("transaction_id", "product_id", "quantity", "revenue")
-        .dropDuplicates(["transaction_id"])
+        .distinct()
         .where((F.col("quantity") >= 1) & is_plain_decimal("revenue"))
     )
     prices = (
@@ -65,15 +65,15 @@ def unit_price_check(transactions: DataFrame, products: DataFrame) -> DataFrame:
         .select("product_id", exact_decimal("price").alias("list_price"))
         .where(F.col("list_price").isNotNull() & (F.col("list_price") != 0))
     )
-    # Exact decimal operands; the one division per output is done in double so
-    # the result keeps full precision instead of a shortened decimal scale.
+    # Exact decimal operands, divided in double: a decimal product or quotient
+    # would be cut to a shorter scale, down to zero for tiny prices.
     rev = exact_decimal("revenue").cast("double")
     return sales.join(prices, "product_id").select(
         "transaction_id",
         "product_id",
         (rev / F.col("quantity")).alias("unit_revenue"),
         F.col("list_price").cast("double").alias("list_price"),
-        (rev / (F.col("quantity") * F.col("list_price")).cast("double")).alias("ratio"),
+        (rev / F.col("quantity") / F.col("list_price").cast("double")).alias("ratio"),
     )
 
 
@@ -120,7 +120,7 @@ def typed_transaction_rows(transactions: DataFrame) -> DataFrame:
     """Each distinct row with its typed revenue and time (null when unusable)."""
     return transactions.distinct().select(
         "transaction_id", "user_id", "category", "product_id", "quantity",
-        money("revenue").alias("revenue"), strict_timestamp("transaction_ts").alias("transaction_ts"),
+        money("revenue", MONEY_TYPE).alias("revenue"), strict_timestamp("transaction_ts").alias("transaction_ts"),
     )
 
 

@@ -184,7 +184,7 @@ def start_category_conversion(
     acts = activity_feed(spark, activity_dir, max_files_per_trigger).select(
         "product_id",
         F.lit(1).alias("is_activity"),
-        F.lit(None).cast("decimal(18,2)").alias("amount"),
+        F.lit(None).cast(MONEY_SUM_TYPE).alias("amount"),
         F.lit(None).cast("string").alias("category"),
     )
     sales = transaction_feed(spark, transaction_dir, max_files_per_trigger).select(

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from basketflow.plans import approx
 from basketflow import analyses as an
 from tests.compare import duckdb_rows
 from tests.conftest import data_root
@@ -53,16 +54,10 @@ def test_heavy_users(spark, folder):
         assert abs(est - truth[user][0]) <= 0.001 * total
 
 
-def test_heavy_users_from_a_small_sample(spark):
-    from basketflow.plans import approx
-    from basketflow.sources import tables
-
-    data_dir = os.path.join(data_root(), "sf0.1")
-    truth = exact("sf0.1", "SELECT user_id, count(*) FROM shop_activity WHERE user_id IS NOT NULL GROUP BY 1")
-    total = sum(n for (n,) in truth.values())
-    got = {r.user_id: r.interactions
-           for r in approx.approx_heavy_users(tables.activity(spark, data_dir), sample_rows=20000).collect()}
-    assert got == {u: n for u, (n,) in truth.items() if n >= 0.01 * total}
+def test_heavy_user_made_of_one_redelivered_event(spark):
+    rows = spark.range(990).selectExpr("id AS log_id", "id AS user_id").union(spark.range(10).selectExpr("5000L", "-1L"))
+    got = {r.user_id: r.interactions for r in approx.approx_heavy_users(rows).collect()}
+    assert got == {-1: 10}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
