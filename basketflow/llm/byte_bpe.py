@@ -111,6 +111,11 @@ class ByteBpe:
                 out.append(ids)
         return np.frombuffer(b"".join(out), self.dtype)
 
+    def forget(self) -> None:
+        """Free the remembered words, for workers that go on to other tasks."""
+        self._words.clear()
+        self._chunks.clear()
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids; bytes that aren't UTF-8 become replacement characters."""
         return b"".join(map(self.strings.__getitem__, ids.tolist())).decode("utf-8", "replace")
