@@ -45,12 +45,17 @@ def slot_session_starts(
     """(user, _slot, session_start): the session each non-empty slot's events belong to."""
     if slot_seconds > gap_seconds:
         raise ValueError("slot_seconds must not exceed gap_seconds")
-    gap_us = gap_seconds * 1_000_000
     slots = (
         events.select(user, ts, _slot(ts, slot_seconds))
         .groupBy(user, "_slot")
         .agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
     )
+    return _starts(slots, user, gap_seconds)
+
+
+def _starts(slots: DataFrame, user: str, gap_seconds: int) -> DataFrame:
+    """Session starts from one row per user and slot with its first and last event time."""
+    gap_us = gap_seconds * 1_000_000
     by_user = Window.partitionBy(user).orderBy("_slot")
     prev_last = F.lag("_last").over(by_user)
     breaks = prev_last.isNull() | (micros_between(prev_last, F.col("_first")) > F.lit(gap_us))
@@ -90,3 +95,28 @@ def sessions(
             F.countDistinct(product).alias("products"),
         )
     )
+
+
+def summarise_slots(events: DataFrame, *extra: F.Column) -> DataFrame:
+    """Events per user, one-minute slot and product, with their first and last time.
+
+    Summaries of separate batches of events add up: ``sessions_of_summaries``
+    takes the union of them. ``extra`` aggregates are added as columns.
+    """
+    return events.groupBy("user_id", _slot("activity_ts", 60), "product_id").agg(
+        F.min("activity_ts").alias("_first"), F.max("activity_ts").alias("_last"), F.count(F.lit(1)).alias("events"), *extra
+    )
+
+
+def sessions_of_summaries(summaries: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Sessions as ``sessions`` finds them, from summaries of events that hold each event once."""
+    slots = summaries.groupBy("user_id", "_slot").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    return (
+        summaries.join(_starts(slots, "user_id", gap_seconds), ["user_id", "_slot"])
+        .groupBy("user_id", "session_start")
+        .agg(
+            F.max("_last").alias("session_end"),
+            F.sum("events").alias("events"),
+            F.countDistinct("product_id").alias("products"),
+        )
+    )

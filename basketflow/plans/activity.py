@@ -47,21 +47,15 @@ def weekly_active_users(activity: DataFrame) -> DataFrame:
     """Distinct active and purchasing users per week (weeks start on Monday).
 
     One row per (week, user) first, then two plain counts, instead of two
-    distinct counts that would send every row through an Expand twice.
+    distinct counts that would send every row through an Expand twice. Rows
+    without a user stay in the first step, so their weeks appear too.
     """
-    per_user = (
-        activity.where(F.col("user_id").isNotNull())
-        .groupBy(week_start("activity_ts").alias("week_start"), "user_id")
-        .agg(F.max(F.coalesce(F.col("activity_type") == "Purchase", F.lit(False))).alias("bought"))
-    )
-    all_weeks = activity.select(week_start("activity_ts").alias("week_start")).distinct()
-    counts = per_user.groupBy("week_start").agg(
-        F.count(F.lit(1)).alias("active_users"), F.count_if("bought").alias("buyers")
+    known = F.col("user_id").isNotNull()
+    per_user = activity.groupBy(week_start("activity_ts").alias("week_start"), "user_id").agg(
+        F.max(F.coalesce(F.col("activity_type") == "Purchase", F.lit(False))).alias("bought")
     )
-    return all_weeks.join(counts, "week_start", "left").select(
-        "week_start",
-        F.coalesce("active_users", F.lit(0)).alias("active_users"),
-        F.coalesce("buyers", F.lit(0)).alias("buyers"),
+    return per_user.groupBy("week_start").agg(
+        F.count("user_id").alias("active_users"), F.count_if(known & F.col("bought")).alias("buyers")
     )
 
 

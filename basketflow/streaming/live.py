@@ -7,13 +7,12 @@ and started again without losing or double counting rows. Outputs are either
 Spark's exactly-once file sink (append mode) or the idempotent changelog of
 ``changelog.py`` (update mode).
 
-Event-time rules: a row is late when it arrives more than ``LATE_AFTER``
-after it happened. Late rows are set aside by that rule itself; the
-watermark trails the newest event by ``LATE_AFTER`` plus a small margin, so
-it can never drop a row that is not late, and windows and sessions are
-emitted once the watermark has passed them. When a bounded feed has ended,
-``read_*(..., finished_feed=...)`` adds the windows or sessions still open,
-which can no longer change.
+Event-time rules: a row is late when it arrives more than ``LATE_AFTER_SECONDS``
+after it happened; late rows are set aside. Time moves on by the newest
+arrival, never by the newest event, so a client whose clock runs ahead closes
+nothing for others. Each micro-batch saves additive summaries, and the read
+functions return the hours and sessions that no row can change any more; with
+``feed_ended=True`` they return those still open as well.
 """
 
 from __future__ import annotations
@@ -22,18 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketflow.functions.parsing import MONEY_SUM_TYPE, micros_between, money
-from basketflow.operators.sessions import sessions as batch_sessions
+from basketflow.functions.parsing import MONEY_SUM_TYPE, micros_between, money, ntz_micros
+from basketflow.operators.sessions import sessions_of_summaries, summarise_slots
 from basketflow.plans.conversion import conversion_by_category
 from basketflow.plans.landing import landing_activity_ingest, landing_activity_rejects
-from basketflow.sources import schemas
 from basketflow.sources.landing import ACTIVITY_PREFIX, number_lines, scanned_lines
 from basketflow.streaming import changelog
 from basketflow.streaming.feeds import activity_feed, as_instant, as_wall_clock, landing_feed, transaction_feed
 
 LATE_AFTER_SECONDS = 2 * 3600
-WATERMARK_DELAY = "2 hours 1 minute"
-SESSION_GAP = "30 minutes"
+SESSION_GAP_SECONDS = 30 * 60
+#: Copies of an event are recognised while they arrive within this time of each other.
+COPIES_WITHIN = "2 hours"
 
 
 def _start(df: DataFrame, checkpoint_dir: str, *, mode: str, trigger: dict | None, sink=None, path=None) -> StreamingQuery:
@@ -90,40 +89,46 @@ def _late(df: DataFrame) -> F.Column:
     return micros_between("activity_ts", "received_ts") > F.lit(LATE_AFTER_SECONDS * 1_000_000)
 
 
-def hourly_counts(df: DataFrame, event: F.Column) -> DataFrame:
-    """Interactions and purchase events per whole-hour window of ``event``."""
-    return df.groupBy(F.window(event, "1 hour").alias("w")).agg(
+def _newest() -> F.Column:
+    return F.max(ntz_micros("received_ts")).alias("newest_arrival")
+
+
+def _unchangeable(summaries: DataFrame, end: F.Column) -> F.Column:
+    """True where ``end`` (microseconds) is so long before the newest arrival that only late rows could precede it."""
+    newest = summaries.agg(F.max("newest_arrival")).first()[0]
+    return end + F.lit(LATE_AFTER_SECONDS * 1_000_000) <= F.lit(newest)
+
+
+def hourly_counts(rows: DataFrame) -> DataFrame:
+    """Interactions and purchase events per whole hour of event time, and the newest arrival among them."""
+    hours = rows.groupBy(F.window(as_instant(F.col("activity_ts")), "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("interactions"),
         F.count_if(F.col("activity_type") == "Purchase").alias("purchases"),
+        _newest(),
     )
+    return hours.select(as_wall_clock(F.col("w.start")).alias("window_start"), "interactions", "purchases", "newest_arrival")
 
 
 def start_hourly_activity(
     spark: SparkSession, feed_dir: str, output_dir: str, late_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, trigger: dict | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Two queries: late rows to ``late_dir``; closed hourly windows to ``output_dir``."""
+    """Two queries: late rows to ``late_dir``; each micro-batch's counts per hour to ``output_dir``."""
     feed = activity_feed(spark, feed_dir, max_files_per_trigger)
     late = _start(feed.where(_late(feed)), checkpoint_dir + "/late", mode="append", trigger=trigger, path=late_dir)
-    on_time = feed.where(~_late(feed)).withColumn("_event", as_instant(F.col("activity_ts")))
-    windows = hourly_counts(on_time.withWatermark("_event", WATERMARK_DELAY), F.col("_event")).select(
-        as_wall_clock(F.col("w.start")).alias("window_start"), "interactions", "purchases"
+    write = changelog.batch_writer(output_dir)
+    counts = _start(
+        feed.where(~_late(feed)), checkpoint_dir + "/hours", mode="append", trigger=trigger,
+        sink=lambda batch, batch_id: write(hourly_counts(batch), batch_id),
     )
-    counts = _start(windows, checkpoint_dir + "/windows", mode="append", trigger=trigger, path=output_dir)
     return late, counts
 
 
-def read_hourly_activity(spark: SparkSession, output_dir: str, finished_feed: str | None = None) -> DataFrame:
-    """Emitted windows; with ``finished_feed``, also the windows still open when the feed ended."""
-    emitted = spark.read.parquet(output_dir)
-    if finished_feed is None:
-        return emitted
-    rows = spark.read.schema(schemas.ACTIVITY).parquet(finished_feed)
-    rows = rows.where(~_late(rows))
-    open_windows = hourly_counts(rows, as_instant(F.col("activity_ts"))).select(
-        as_wall_clock(F.col("w.start")).alias("window_start"), "interactions", "purchases"
-    ).join(emitted.select("window_start"), "window_start", "left_anti")
-    return emitted.unionByName(open_windows)
+def read_hourly_activity(spark: SparkSession, output_dir: str, feed_ended: bool = False) -> DataFrame:
+    """Counts of the hours that can no longer change; of all hours when the feed has ended."""
+    saved = spark.read.parquet(output_dir)
+    hours = saved.groupBy("window_start").agg(F.sum("interactions").alias("interactions"), F.sum("purchases").alias("purchases"))
+    return hours if feed_ended else hours.where(_unchangeable(saved, ntz_micros("window_start") + F.lit(3_600_000_000)))
 
 
 # Sessions ------------------------------------------------------------------------
@@ -133,39 +138,30 @@ def start_activity_sessions(
     spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Emits each user session once the watermark has closed it."""
+    """Saves each micro-batch's events as summaries per user, minute and product, from which sessions are read.
+
+    The only state are the ids of the last hours' events, by which copies are dropped.
+    """
     feed = activity_feed(spark, feed_dir, max_files_per_trigger)
     rows = (
         feed.where(F.col("user_id").isNotNull() & ~_late(feed))
-        .withColumn("_event", as_instant(F.col("activity_ts")))
-        .withWatermark("_event", WATERMARK_DELAY)
+        .withColumn("_arrival", as_instant(F.col("received_ts")))
+        .withWatermark("_arrival", COPIES_WITHIN)
         .dropDuplicatesWithinWatermark(["log_id"])
     )
-    sess = rows.groupBy("user_id", F.session_window("_event", SESSION_GAP)).agg(
-        F.min("activity_ts").alias("session_start"),
-        F.max("activity_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.size(F.collect_set("product_id")).cast("bigint").alias("products"),
-    ).select("user_id", "session_start", "session_end", "events", "products")
-    return _start(sess, checkpoint_dir, mode="append", trigger=trigger, path=output_dir)
-
+    write = changelog.batch_writer(output_dir)
+    return _start(
+        rows, checkpoint_dir, mode="append", trigger=trigger,
+        sink=lambda batch, batch_id: write(summarise_slots(batch, _newest()), batch_id),
+    )
 
-def read_activity_sessions(spark: SparkSession, output_dir: str, finished_feed: str | None = None) -> DataFrame:
-    """Emitted sessions; with ``finished_feed``, also each user's sessions still open at its end.
 
-    Sessions of a user close in time order, so the open ones hold exactly the
-    rows after the user's last emitted session.
-    """
-    emitted = spark.read.parquet(output_dir)
-    if finished_feed is None:
-        return emitted
-    rows = spark.read.schema(schemas.ACTIVITY).parquet(finished_feed)
-    rows = rows.where(F.col("user_id").isNotNull() & ~_late(rows)).dropDuplicates(["log_id"])
-    closed_until = emitted.groupBy("user_id").agg(F.max("session_end").alias("_until"))
-    rest = rows.join(closed_until, "user_id", "left").where(
-        F.col("_until").isNull() | (F.col("activity_ts") > F.col("_until"))
-    ).drop("_until")
-    return emitted.unionByName(batch_sessions(rest).select(*emitted.columns))
+def read_activity_sessions(spark: SparkSession, output_dir: str, feed_ended: bool = False) -> DataFrame:
+    """Sessions that can no longer change; all sessions when the feed has ended."""
+    saved = spark.read.parquet(output_dir)
+    found = sessions_of_summaries(saved, SESSION_GAP_SECONDS)
+    # An event exactly one gap after the last one would still belong to the session.
+    return found if feed_ended else found.where(_unchangeable(saved, ntz_micros("session_end") + F.lit(SESSION_GAP_SECONDS * 1_000_000 + 1)))
 
 
 # Category conversion ----------------------------------------------------------------
