@@ -251,12 +251,12 @@ def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     Characters that a removed run cuts in two go as a whole. Documents that
     lose everything are left out; texts that were empty before stay.
     """
-    rows = _with_spans(documents, length).select("row", "text", "found")
+    rows = _with_spans(documents, length).select("row", "found")  # the row holds the text, so it is sent once
     fields = StructType([*rows.select("row").schema.fields, StructField("kept_text", StringType())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (b.slice(i, 500) for b in batches for i in range(0, len(b), 500)):
-            data = [text.as_buffer().to_pybytes() for text in part["text"]]
+        for part in (b.slice(i, 200) for b in batches for i in range(0, len(b), 200)):
+            data = [text.as_buffer().to_pybytes() if text.is_valid else b"" for text in part["row"].field("text")]
             kept = [_kept(d, merged(found or [], len(d))).decode("utf-8", "ignore") for d, found in zip(data, part["found"].to_pylist())]
             stays = pa.array([bool(k.strip()) or not found for k, found in zip(kept, part["found"].to_pylist())], pa.bool_())
             yield pa.record_batch([part["row"], pa.array(kept, pa.string())], names=["row", "kept_text"]).filter(stays)
