@@ -16,12 +16,20 @@ instead of the ``raw_lines`` table.
 
 runs a streaming analysis over a feed folder of Parquet files until stopped
 (or, with ``--until-empty``, until the files present are processed).
+``category-conversion`` takes a second feed, ``--transactions``; for
+``landing-text`` the feed is a landing root of CSV text files.
+
+    python -m basketflow report --parts /path/folder/parts --out /path/report.csv
+
+builds the revenue report again from part files written earlier, and prints
+how many of their lines could not be decoded.
 
     python -m basketflow write typed-transactions --data /path/to/tables --out /path/folder
 
 writes a cleaned table: ``typed-transactions``, ``transaction-quarantine``
 (accepted and set-aside rows), ``dedupe-activity``, ``activity-ingest`` or
-``transaction-ingest`` (typed landing lines and their quarantine).
+``transaction-ingest`` (typed landing lines and their quarantine), or
+``catalog`` (the current products of the landing catalog file).
 
 ``--master`` sets the Spark master for local runs; on a cluster, submit with
 spark-submit and leave it out.
@@ -49,6 +57,10 @@ def _landing(spark, feed, out, checkpoint, trigger):
     return live.start_landing_ingest(spark, feed, out, out + "_quarantine", checkpoint, trigger=trigger)
 
 
+def _landing_text(spark, feed, out, checkpoint, trigger):
+    return live.start_landing_text_ingest(spark, feed, out, out + "_quarantine", checkpoint, trigger=trigger)
+
+
 # Streams over one feed folder; late rows and quarantined lines go next to the output.
 STREAMS = {
     "user-counts": live.start_user_interaction_counts,
@@ -57,6 +69,7 @@ STREAMS = {
     "sessions": live.start_activity_sessions,
     "category-revenue": live.start_category_revenue,
     "landing-ingest": _landing,
+    "landing-text": _landing_text,
 }
 
 
@@ -77,6 +90,10 @@ def run_writer(spark, name: str, data: str, out: str) -> None:
         print(landing.run_landing_activity_ingest(
             tables.raw_lines(spark, data), os.path.join(out, "activity"), os.path.join(out, "quarantine")
         ))
+    elif name == "catalog":
+        raw = tables.raw_lines(spark, data)
+        landing.load_catalog(raw).write.mode("errorifexists").parquet(os.path.join(out, "catalog"))
+        print(f"rejected catalog lines: {landing.catalog_rejects(raw).first().rejected_lines}")
     else:
         print(landing.run_landing_transaction_ingest(
             tables.raw_lines(spark, data), os.path.join(out, "transactions"), os.path.join(out, "quarantine")
@@ -112,18 +129,24 @@ def main(argv: list[str] | None = None) -> None:
     write = sub.add_parser("write")
     write.add_argument(
         "name",
-        choices=["typed-transactions", "transaction-quarantine", "dedupe-activity", "activity-ingest", "transaction-ingest"],
+        choices=["typed-transactions", "transaction-quarantine", "dedupe-activity", "activity-ingest", "transaction-ingest", "catalog"],
     )
     write.add_argument("--data", required=True)
     write.add_argument("--out", required=True)
     stream = sub.add_parser("stream")
-    stream.add_argument("name", choices=sorted(STREAMS))
+    stream.add_argument("name", choices=sorted([*STREAMS, "category-conversion"]))
     stream.add_argument("--feed", required=True)
+    stream.add_argument("--transactions")
     stream.add_argument("--out", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--every", default="1 minute")
     stream.add_argument("--until-empty", action="store_true")
+    report = sub.add_parser("report")
+    report.add_argument("--parts", required=True)
+    report.add_argument("--out", required=True)
     args = parser.parse_args(argv)
+    if args.command == "stream" and (args.name == "category-conversion") != bool(args.transactions):
+        parser.error("--transactions goes with category-conversion, which needs it")
 
     if args.command == "list":
         for name in analysis_names():
@@ -133,10 +156,19 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(master=args.master)
     if args.command == "stream":
         trigger = {"availableNow": True} if args.until_empty else {"processingTime": args.every}
-        started = STREAMS[args.name](spark, args.feed, args.out, args.checkpoint, trigger=trigger)
+        if args.transactions:
+            started = live.start_category_conversion(
+                spark, args.feed, args.transactions, args.out, args.checkpoint, trigger=trigger
+            )
+        else:
+            started = STREAMS[args.name](spark, args.feed, args.out, args.checkpoint, trigger=trigger)
         for query in started if isinstance(started, tuple) else (started,):
             query.awaitTermination()
         return
+    if args.command == "report":
+        print(jobs.report_from_parts(spark, args.parts, args.out))
+        print(f"lines not decoded: {jobs.revenue_parts_bad_lines(spark, args.parts).first().bad_lines}")
+        return
     if args.command == "write":
         run_writer(spark, args.name, args.data, args.out)
         return
@@ -164,6 +196,7 @@ def main(argv: list[str] | None = None) -> None:
         print(parts)
         print(report)
         print(f"Error / Mapper_Parse_Error: {errors}")
+        print(f"lines not decoded: {jobs.revenue_parts_bad_lines(spark, parts).first().bad_lines}")
 
 
 if __name__ == "__main__":

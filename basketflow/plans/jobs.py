@@ -183,14 +183,18 @@ def revenue_parts_bad_lines(spark: SparkSession, parts_dir: str) -> DataFrame:
     return read_revenue_parts(spark, parts_dir).agg(F.count_if(~F.col("ok")).alias("bad_lines"))
 
 
+def report_from_parts(spark: SparkSession, parts_dir: str, report_path: str) -> str:
+    """Merges the part files of an earlier run into the CSV report; lines that don't decode are left out."""
+    reports.write_csv_report(revenue_parts_readback(spark, parts_dir), report_path)
+    return report_path
+
+
 def run_product_revenue_report_job(
     spark: SparkSession, raw_lines: DataFrame, parts_dir: str, report_path: str, parts: int = 1
 ) -> tuple[str, str]:
     """Writes the JSON part files, then merges them into the CSV report."""
     reports.write_revenue_parts(product_revenue_report_job(raw_lines), parts_dir, parts)
-    rows = revenue_parts_readback(spark, parts_dir)
-    reports.write_csv_report(rows, report_path)
-    return parts_dir, report_path
+    return parts_dir, report_from_parts(spark, parts_dir, report_path)
 
 
 _SPLIT_ACTIVITY = """(SELECT string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM raw_lines

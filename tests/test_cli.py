@@ -2,7 +2,9 @@
 
 import os
 
+from basketflow import analyses
 from basketflow.__main__ import main
+from basketflow.streaming import live
 from tests.conftest import data_root
 
 
@@ -25,3 +27,25 @@ def test_run_job_write_and_stream(spark, scratch, capsys):
     main(["stream", "category-revenue", "--feed", feed, "--out", os.path.join(scratch, "rev"),
           "--checkpoint", os.path.join(scratch, "ck"), "--until-empty"])
     assert spark.read.parquet(os.path.join(scratch, "rev")).count() > 0
+
+
+def test_catalog_report_and_conversion_stream(spark, scratch, capsys):
+    data = os.path.join(data_root(), "odd")
+    main(["write", "catalog", "--data", data, "--out", scratch])
+    assert spark.read.parquet(f"{scratch}/catalog").count() > 0
+    assert "rejected catalog lines: " in capsys.readouterr().out
+
+    # Made-up part files: one good line and one that is cut off.
+    os.mkdir(f"{scratch}/parts")
+    with open(f"{scratch}/parts/part-00000", "w") as part:
+        part.write('"Toys"\t["Kite", "12.50", "2.50"]\n"Toys"\t["Ball", "1\n')
+    main(["report", "--parts", f"{scratch}/parts", "--out", f"{scratch}/report"])
+    assert "lines not decoded: 1" in capsys.readouterr().out
+    assert [r.ProductName for r in spark.read.csv(f"{scratch}/report", header=True).collect()] == ["Kite"]
+
+    for name in ("shop_activity", "shop_transactions"):
+        spark.read.parquet(f"{data}/{name}.parquet").write.parquet(f"{scratch}/{name}")
+    main(["stream", "category-conversion", "--feed", f"{scratch}/shop_activity", "--transactions", f"{scratch}/shop_transactions",
+          "--out", f"{scratch}/conversion", "--checkpoint", f"{scratch}/conversion-progress", "--until-empty"])
+    expected = sorted(map(tuple, analyses.category_conversion(spark, data).collect()))
+    assert sorted(map(tuple, live.read_category_conversion(spark, f"{scratch}/conversion").collect())) == expected
