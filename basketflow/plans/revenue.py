@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.parsing import MONEY_SUM_TYPE, day_of, money, strict_timestamp, week_start
 from basketflow.operators.catalog import usable_catalog
-from basketflow.operators.ranking import top_k, top_k_per_group
+from basketflow.operators.ranking import rank_all_per_group, top_k, top_k_per_group
 from basketflow.plans import sqltext
 from basketflow.plans.conversion import kept_sales
 
@@ -27,7 +27,7 @@ def product_revenue(transactions: DataFrame) -> DataFrame:
     )
 
 
-def rank_products(totals: DataFrame, catalog: DataFrame, k: int | None) -> DataFrame:
+def rank_products(totals: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
     """Ranks products by revenue within their catalog category; ties to the smaller id."""
     joined = totals.join(catalog, "product_id")
     return top_k_per_group(
@@ -37,7 +37,8 @@ def rank_products(totals: DataFrame, catalog: DataFrame, k: int | None) -> DataF
 
 def product_revenue_ranking(transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Every sold catalog product ranked by revenue within its catalog category."""
-    ranked = rank_products(product_revenue(transactions), usable_catalog(products), None)
+    sold = product_revenue(transactions).join(usable_catalog(products), "product_id")
+    ranked = rank_all_per_group(sold, "category", "total_revenue", "product_id")
     return ranked.select(
         "category", "rank", "product_id", "product_name", "price", "total_revenue", "transactions"
     )
