@@ -29,7 +29,8 @@ how many of their lines could not be decoded.
 writes a cleaned table: ``typed-transactions``, ``transaction-quarantine``
 (accepted and set-aside rows), ``dedupe-activity``, ``activity-ingest`` or
 ``transaction-ingest`` (typed landing lines and their quarantine), or
-``catalog`` (the current products of the landing catalog file).
+``catalog`` (the current products of the landing catalog file), or
+``purchase-reconciliation`` (purchases that only the log or only the sales hold).
 
 ``--master`` sets the Spark master for local runs; on a cluster, submit with
 spark-submit and leave it out.
@@ -42,7 +43,7 @@ import inspect
 import os
 
 from basketflow import analyses
-from basketflow.plans import activity, jobs, landing, quality
+from basketflow.plans import activity, customers, jobs, landing, quality
 from basketflow.session import build_session
 from basketflow.sources import tables
 from basketflow.sources.landing import read_numbered_lines
@@ -90,6 +91,8 @@ def run_writer(spark, name: str, data: str, out: str) -> None:
         print(landing.run_landing_activity_ingest(
             tables.raw_lines(spark, data), os.path.join(out, "activity"), os.path.join(out, "quarantine")
         ))
+    elif name == "purchase-reconciliation":
+        print(customers.run_purchase_log_reconciliation(tables.activity(spark, data), tables.transactions(spark, data), out))
     elif name == "catalog":
         raw = tables.raw_lines(spark, data)
         landing.load_catalog(raw).write.mode("errorifexists").parquet(os.path.join(out, "catalog"))
@@ -129,7 +132,7 @@ def main(argv: list[str] | None = None) -> None:
     write = sub.add_parser("write")
     write.add_argument(
         "name",
-        choices=["typed-transactions", "transaction-quarantine", "dedupe-activity", "activity-ingest", "transaction-ingest", "catalog"],
+        choices=["typed-transactions", "transaction-quarantine", "dedupe-activity", "activity-ingest", "transaction-ingest", "catalog", "purchase-reconciliation"],
     )
     write.add_argument("--data", required=True)
     write.add_argument("--out", required=True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.plans import activity as act
+from basketflow.plans import activity as act, customers
 from basketflow.plans import approx, conversion, engagement, jobs, landing, models, quality, revenue, timing
 from basketflow.sources import tables as t
 
@@ -350,3 +350,20 @@ def category_mismatch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of day of a pair's first add-to-cart, carted user-product pairs and those never bought."""
     return act.hourly_cart_abandonment(t.activity(spark, data_dir))
+
+
+def new_user_first_purchase_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per signup week, new users, buyers and the median days until their first purchase."""
+    return customers.new_user_first_purchase_lag(t.activity(spark, data_dir))
+
+
+def session_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category a visit starts in, how many visits end in a purchase."""
+    return customers.session_conversion(t.activity(spark, data_dir), t.products(spark, data_dir))
+
+
+def purchase_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, purchases in the activity log, in the transaction export, and in both."""
+    return customers.purchase_log_reconciliation(
+        customers.purchases_by_table(t.activity(spark, data_dir), t.transactions(spark, data_dir))
+    )

@@ -69,6 +69,12 @@ def _starts(slots: DataFrame, user: str, gap_seconds: int) -> DataFrame:
     )
 
 
+def with_session_starts(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """The events with the start of the session that each belongs to."""
+    starts = slot_session_starts(events, gap_seconds=gap_seconds)
+    return events.withColumn("_slot", _slot("activity_ts", 60)).join(starts, ["user_id", "_slot"]).drop("_slot")
+
+
 def sessions(
     events: DataFrame,
     user: str = "user_id",

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from basketflow import analyses as an
-from basketflow.plans import activity, conversion, engagement, quality, revenue, timing
+from basketflow.plans import activity, conversion, customers, engagement, quality, revenue, timing
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
@@ -54,6 +54,9 @@ CASES = {
     "product_return_rate": (an.product_return_rate, revenue.PRODUCT_RETURN_RATE_SQL),
     "category_mismatch_impact": (an.category_mismatch_impact, quality.CATEGORY_MISMATCH_IMPACT_SQL),
     "hourly_cart_abandonment": (an.hourly_cart_abandonment, activity.HOURLY_CART_ABANDONMENT_SQL),
+    "new_user_first_purchase_lag": (an.new_user_first_purchase_lag, customers.NEW_USER_FIRST_PURCHASE_LAG_SQL),
+    "session_conversion": (an.session_conversion, customers.SESSION_CONVERSION_SQL),
+    "purchase_log_reconciliation": (an.purchase_log_reconciliation, customers.PURCHASE_LOG_RECONCILIATION_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
