@@ -29,7 +29,8 @@ how many of their lines could not be decoded.
 writes a cleaned table: ``typed-transactions``, ``transaction-quarantine``
 (accepted and set-aside rows), ``dedupe-activity``, ``activity-ingest`` or
 ``transaction-ingest`` (typed landing lines and their quarantine), or
-``catalog`` (the current products of the landing catalog file), or
+``catalog`` (the current products of the landing catalog file, and its
+rejected lines), or
 ``purchase-reconciliation`` (purchases that only the log or only the sales hold).
 
 ``--master`` sets the Spark master for local runs; on a cluster, submit with
@@ -96,6 +97,7 @@ def run_writer(spark, name: str, data: str, out: str) -> None:
     elif name == "catalog":
         raw = tables.raw_lines(spark, data)
         landing.load_catalog(raw).write.mode("errorifexists").parquet(os.path.join(out, "catalog"))
+        landing.rejected_catalog_lines(raw).write.mode("errorifexists").parquet(os.path.join(out, "rejected"))
         print(f"rejected catalog lines: {landing.catalog_rejects(raw).first().rejected_lines}")
     else:
         print(landing.run_landing_transaction_ingest(

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.plans import activity as act, customers
-from basketflow.plans import approx, conversion, engagement, jobs, landing, models, quality, revenue, timing
+from basketflow.plans import activity as act
+from basketflow.plans import approx, conversion, customers, engagement, jobs, landing, models, quality, revenue, timing
 from basketflow.sources import tables as t
 
 
@@ -367,3 +367,8 @@ def purchase_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return customers.purchase_log_reconciliation(
         customers.purchases_by_table(t.activity(spark, data_dir), t.transactions(spark, data_dir))
     )
+
+
+def rejected_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the landing catalog file that could not be used, with the reason."""
+    return landing.rejected_catalog_lines(t.raw_lines(spark, data_dir))

@@ -35,6 +35,10 @@ def test_catalog_report_and_conversion_stream(spark, scratch, capsys):
     assert spark.read.parquet(f"{scratch}/catalog").count() > 0
     assert "rejected catalog lines: " in capsys.readouterr().out
 
+    main(["write", "purchase-reconciliation", "--data", data, "--out", f"{scratch}/purchases"])
+    days = spark.read.parquet(f"{scratch}/purchases/days").collect()
+    assert spark.read.parquet(f"{scratch}/purchases/unmatched").count() == sum(d.logged + d.sold - 2 * d.matched for d in days)
+
     # Made-up part files: one good line and one that is cut off.
     os.mkdir(f"{scratch}/parts")
     with open(f"{scratch}/parts/part-00000", "w") as part:

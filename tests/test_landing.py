@@ -122,3 +122,13 @@ def test_product_revenue_report_job(spark, folder):
             expected.add((cat, rank, pid, name, -neg, price))
     got = {tuple(r) for r in an.product_revenue_report_job(spark, os.path.join(data_root(), folder)).collect()}
     assert got == expected
+
+
+def test_rejected_catalog_lines_name_their_reason(spark):
+    # Made-up catalog lines.
+    lines = ["ProductID,ProductName,Category,Price", "1,Kite,Toys,2.50", '2,"Ball, red",Toys', "3,Drum,Toys,cheap", "", '"4,open,Toys,1', "5,Top,Toys,"]
+    rows = [(i, "landing/products/products.csv", i, line) for i, line in enumerate(lines, 1)]
+    raw = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string")
+    found = {(r.line_no, r.reason) for r in landing.rejected_catalog_lines(raw).collect()}
+    assert found == {(3, "too_few_fields"), (4, "bad_price"), (5, "too_few_fields"), (6, "too_few_fields"), (7, "bad_price")}
+    assert [r.product_id for r in landing.load_catalog(raw).collect()] == ["1"]
