@@ -61,21 +61,14 @@ def product_average_revenue(transactions: DataFrame) -> DataFrame:
 
 
 def _dated_sales(transactions: DataFrame) -> DataFrame:
-    """Distinct rows with a category, a plain-decimal revenue and a real time, typed."""
-    usable = (
-        F.col("category").isNotNull()
-        & money("revenue").isNotNull()
-        & strict_timestamp("transaction_ts").isNotNull()
-    )
-    # Copies are identical rows, so filtering before dropping copies is the same
-    # as after, and cheaper; the distinct runs on the exported columns only and
-    # partial aggregation folds copies within each task before the shuffle.
-    rows = transactions.where(usable).distinct()
-    return rows.select(
-        *transactions.columns,
-        money("revenue").alias("amount"),
-        strict_timestamp("transaction_ts").alias("ts"),
+    """Each sale with a category, a plain-decimal revenue and a real time once, typed.
+
+    Rows with one transaction id are copies, so only the id and the typed columns are compared.
+    """
+    typed = transactions.select(
+        "transaction_id", "category", "quantity", money("revenue").alias("amount"), strict_timestamp("transaction_ts").alias("ts")
     )
+    return typed.where(F.col("category").isNotNull() & F.col("amount").isNotNull() & F.col("ts").isNotNull()).distinct()
 
 
 def daily_category_revenue(transactions: DataFrame) -> DataFrame:
@@ -105,9 +98,9 @@ def running_category_revenue(transactions: DataFrame) -> DataFrame:
 def top_spenders(transactions: DataFrame, k: int = 10) -> DataFrame:
     """The k users with the largest spend; refunds reduce it; full copies count once."""
     spend = (
-        transactions.where(money("revenue").isNotNull())
+        transactions.select("transaction_id", "user_id", money("revenue").alias("amount"))
+        .where(F.col("amount").isNotNull())
         .distinct()
-        .withColumn("amount", money("revenue"))
         .groupBy("user_id")
         .agg(F.sum("amount").cast(MONEY_SUM_TYPE).alias("spend"), F.count(F.lit(1)).alias("transactions"))
     )
@@ -252,9 +245,9 @@ def product_return_rate(transactions: DataFrame) -> DataFrame:
     a refund is a negative amount.
     """
     lines = (
-        transactions.where(F.col("product_id").isNotNull() & money("revenue").isNotNull())
+        transactions.select("transaction_id", "product_id", money("revenue").alias("amount"))
+        .where(F.col("product_id").isNotNull() & F.col("amount").isNotNull())
         .distinct()
-        .select("product_id", money("revenue").alias("amount"))
     )
     refund = F.col("amount") < 0
     return (
