@@ -26,6 +26,17 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hand_over_few_rows(spark: SparkSession, rows: int = 1000) -> None:
+    """Let the session pass at most so many rows at a time to Python.
+
+    Spark's default of 10,000 rows suits numbers; with long texts, each task
+    would hold several such batches outside the heap. A lower setting stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, str(rows))
+
+
 #: Tables with so few entries may be sent to every executor; with the narrow rows used here that is about 50 MB.
 FEW = 1_000_000
 
