@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.plans import activity as act
-from basketflow.plans import approx, conversion, customers, engagement, jobs, landing, models, quality, revenue, timing
+from basketflow.plans import approx, campaigns, conversion, customers, engagement, jobs, landing, models, quality, revenue, timing
 from basketflow.sources import tables as t
 
 
@@ -372,3 +372,8 @@ def purchase_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def rejected_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the landing catalog file that could not be used, with the reason."""
     return landing.rejected_catalog_lines(t.raw_lines(spark, data_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer, scores from 1 to 5 for how recently, how often and for how much they bought."""
+    return campaigns.customer_rfm_scores(t.transactions(spark, data_dir))

@@ -45,7 +45,7 @@ def top_k_per_group(
     return ranked
 
 
-def _range_of(amount: str) -> Column:
+def range_of(amount: str) -> Column:
     """A number that grows with the amount: its sign, number of digits and first three digits."""
     digits = F.abs(F.col(amount)).cast("decimal(38,2)").cast("string")
     digits = F.ltrim(F.translate(digits, ".", ""), F.lit("0"))
@@ -59,7 +59,7 @@ def rank_all_per_group(df: DataFrame, group: str, amount: str, tiebreak: str, ra
     A row's rank is its place within its range plus the number of rows in
     higher ranges of the group. Amounts are decimals with two places and not null.
     """
-    rows = df.withColumn("_range", _range_of(amount))
+    rows = df.withColumn("_range", range_of(amount))
     higher = Window.partitionBy("_group").orderBy(F.desc("_above")).rowsBetween(Window.unboundedPreceding, -1)
     ranges = rows.groupBy(F.col(group).alias("_group"), F.col("_range").alias("_above")).agg(F.count(F.lit(1)).alias("_rows"))
     ranges = ranges.withColumn("_higher", F.coalesce(F.sum("_rows").over(higher), F.lit(0)))

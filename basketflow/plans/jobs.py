@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.functions.parsing import field, is_plain_decimal, lenient_hour, money
+from basketflow.functions.parsing import field, lenient_hour, money
 from basketflow.operators.ranking import top_k_per_group
 from basketflow.plans import sqltext
 from basketflow.plans.conversion import conversion_by_category, funnel_by_product
@@ -141,41 +141,38 @@ def revenue_parse_errors(raw_lines: DataFrame) -> DataFrame:
     return classify_revenue_lines(raw_lines).agg(F.count_if(F.col("kind") == "error").alias("parse_errors"))
 
 
+_JSON_STRING = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+#: A result line: a JSON string, a tab, and a JSON array of a string and two numbers.
+RESULT_LINE_RE = rf"^({_JSON_STRING})\t[ \t\r]*\[[ \t\r]*({_JSON_STRING})[ \t\r]*,[ \t\r]*({_JSON_NUMBER})[ \t\r]*,[ \t\r]*({_JSON_NUMBER})[ \t\r]*\][ \t\r]*\z"
+
+
 def read_revenue_parts(spark: SparkSession, parts_dir: str) -> DataFrame:
-    """Every line of the ``part-*`` files in a result folder, with a decoded form (null if bad)."""
-    text = spark.read.option("pathGlobFilter", "part-*").text(parts_dir)
-    key = F.substring_index("value", "\t", 1)
-    rest = F.when(F.instr("value", "\t") > 0, F.expr("substr(value, instr(value, '\t') + 1)"))
-    arr = F.from_json(rest, "array<string>")
-    category = F.when(
-        F.col("key").startswith('"'), F.get_json_object(F.concat(F.lit('{"v":'), F.col("key"), F.lit("}")), "$.v")
-    )
-    decoded = text.select(key.alias("key"), arr.alias("arr")).select(
-        category.alias("category"),
-        F.col("arr"),
-    )
-    ok_shape = F.coalesce(F.size("arr") == 3, F.lit(False))
-    return decoded.select(
-        "category",
-        F.when(ok_shape, F.col("arr")[0]).alias("product_name"),
-        F.when(ok_shape & is_plain_decimal(F.col("arr")[1]), F.col("arr")[1].try_cast("decimal(28,2)")).alias(
-            "total_revenue"
-        ),
-        F.when(ok_shape & is_plain_decimal(F.col("arr")[2]), F.col("arr")[2].try_cast("decimal(18,2)")).alias(
-            "price"
-        ),
-    ).withColumn(
-        "ok",
-        F.col("category").isNotNull()
-        & F.col("product_name").isNotNull()
-        & F.col("total_revenue").isNotNull()
-        & F.col("price").isNotNull(),
+    """Every line of the ``part-*`` files in a result folder, with its file's name.
+
+    ``ok`` tells whether it decodes; where it doesn't, the decoded columns are null.
+    """
+    text = spark.read.option("pathGlobFilter", "part-*").option("lineSep", "\n").text(parts_dir)
+
+    def part(i: int) -> Column:
+        return F.when(F.col("ok"), F.regexp_extract("line", RESULT_LINE_RE, i))
+
+    def string(i: int) -> Column:
+        return F.from_json(F.concat(F.lit("["), part(i), F.lit("]")), "array<string>")[0]
+
+    lines = text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    return lines.withColumn("ok", F.col("line").rlike(RESULT_LINE_RE)).select(
+        "file_name", "line", "ok",
+        string(1).alias("category"),
+        string(2).alias("product_name"),
+        part(3).try_cast("decimal(28,2)").alias("total_revenue"),
+        part(4).try_cast("decimal(18,2)").alias("price"),
     )
 
 
 def revenue_parts_readback(spark: SparkSession, parts_dir: str) -> DataFrame:
     """Well-formed result lines as (category, product_name, total_revenue, price)."""
-    return read_revenue_parts(spark, parts_dir).where("ok").drop("ok")
+    return read_revenue_parts(spark, parts_dir).where("ok").drop("file_name", "line", "ok")
 
 
 def revenue_parts_bad_lines(spark: SparkSession, parts_dir: str) -> DataFrame:
@@ -189,6 +186,17 @@ def report_from_parts(spark: SparkSession, parts_dir: str, report_path: str) ->
     return report_path
 
 
+def rebuild_revenue_report(spark: SparkSession, parts_dir: str, report_path: str, bad_lines_path: str) -> DataFrame:
+    """Writes the CSV report from existing part files, and every line that doesn't decode with its file's name.
+
+    Returns one row per line of the part files; ``decoded`` is false where nothing could be read.
+    """
+    report_from_parts(spark, parts_dir, report_path)
+    lines = read_revenue_parts(spark, parts_dir)
+    lines.where("NOT ok").select("file_name", "line").write.parquet(bad_lines_path)
+    return lines.select(F.col("ok").alias("decoded"), "category", "product_name", "total_revenue", "price")
+
+
 def run_product_revenue_report_job(
     spark: SparkSession, raw_lines: DataFrame, parts_dir: str, report_path: str, parts: int = 1
 ) -> tuple[str, str]:

@@ -42,7 +42,7 @@ def test_catalog_report_and_conversion_stream(spark, scratch, capsys):
     # Made-up part files: one good line and one that is cut off.
     os.mkdir(f"{scratch}/parts")
     with open(f"{scratch}/parts/part-00000", "w") as part:
-        part.write('"Toys"\t["Kite", "12.50", "2.50"]\n"Toys"\t["Ball", "1\n')
+        part.write('"Toys"\t["Kite", 12.5, 2.5]\n"Toys"\t["Ball", "1\n')
     main(["report", "--parts", f"{scratch}/parts", "--out", f"{scratch}/report"])
     assert "lines not decoded: 1" in capsys.readouterr().out
     assert [r.ProductName for r in spark.read.csv(f"{scratch}/report", header=True).collect()] == ["Kite"]

@@ -140,3 +140,21 @@ def test_readback_counts_bad_lines(spark, scratch):
     rows = [tuple(r) for r in jobs.revenue_parts_readback(spark, folder).collect()]
     assert [(c, n, float(t), float(p)) for c, n, t, p in rows] == [("Books", "A, b", 12.5, 3.0)]
     assert jobs.revenue_parts_bad_lines(spark, folder).first().bad_lines == 2
+
+
+def test_rebuilt_report_names_undecodable_lines(spark, scratch):
+    # Made-up result lines for the test, most of them broken on purpose.
+    good = ['"Caf\\u00e9 \\"x\\""\t["A\\\\b", 1.005, 2e1]', '"Toys"\t[ "Kite" ,-8.5,8]\r', '"Long"\t["' + '\\"x' * 100_000 + '", 1, 1]']
+    bad = ['"T"\t["K", "1", 2]', '"T"\t[5, 1, 2]', 'null\t["K", 1, 2]', '"T"\t["K", NaN, 2]', '"T"\t["K", 007, 2]', '"T"\t["K", 1, 2, 3]', '"T" ["K", 1, 2]', ""]
+    folder = os.path.join(scratch, "parts")
+    os.makedirs(folder)
+    for name, lines in (("part-00000", good), ("part-00001", bad)):
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.writelines(line + "\n" for line in lines)
+    report, rest = os.path.join(scratch, "report"), os.path.join(scratch, "rest")
+    rows = jobs.rebuild_revenue_report(spark, folder, report, rest).collect()
+    found = {r.category: (r.product_name, float(r.total_revenue), float(r.price)) for r in rows if r.decoded}
+    assert found == {'Caf\u00e9 "x"': ("A\\b", 1.01, 20.0), "Toys": ("Kite", -8.5, 8.0), "Long": ('"x' * 100_000, 1.0, 1.0)}
+    assert all(r[1:] == (None,) * 4 for r in rows if not r.decoded)
+    assert sorted(tuple(r) for r in spark.read.parquet(rest).collect()) == sorted(("part-00001", line) for line in bad)
+    assert read_text(report).count("\r\n") == 4
