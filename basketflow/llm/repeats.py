@@ -9,6 +9,9 @@ common prefixes visits the tree of intervals from the deepest up. An interval
 joins groups of occurrences with different left contexts; the longest common
 left context of an occurrence with those of another group, together with the
 interval's common prefix, tells how far a repeated passage reaches around it.
+
+Passages can be measured in words, too: then the search runs over texts in
+which every word is a code of fixed size, and the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -23,10 +26,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from basketflow.llm.tables import batch, sent_if_small, settle
-from basketflow.llm.word_hashes import BYTE_CODES, span_hashes
+from basketflow.llm.word_hashes import BYTE_CODES, SPACES, byte_classes, span_hashes
 
 #: Bytes whose hash makes an anchor, and positions looked at together.
 GRAM, STRIDE = 64, 1 << 20
+#: Bytes of the code that stands for a word.
+CODE = 4
+INSIDE, _ = byte_classes(SPACES)
+#: The first two UTF-8 bytes of characters that are written without spaces between words: Thai, Lao, Burmese, Khmer, Chinese, Japanese.
+UNSPACED = np.zeros(1 << 16, bool)
+UNSPACED[[int.from_bytes(chr(c).encode()[:2]) for a, b in ((0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3000, 0xA000)) for c in range(a, b, 32)]] = True
 
 
 def anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -203,8 +212,8 @@ def merged(spans: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
     return out
 
 
-def _with_spans(documents: DataFrame, length: int) -> DataFrame:
-    """``row`` (all columns of a document), ``text_id``, ``text`` and ``found`` (its repeated stretches)."""
+def _stretches(documents: DataFrame, length: int) -> DataFrame:
+    """The repeated stretches of each text that has some, merged (``text_id``, ``found``)."""
     schema = pa.schema([("text_id", pa.int64()), ("found", pa.list_(pa.list_(pa.int64())))])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,10 +221,7 @@ def _with_spans(documents: DataFrame, length: int) -> DataFrame:
             yield batch(schema, rows["text_id"], [list(map(list, merged(found, 1 << 62))) for found in rows["found"].to_pylist()])
 
     spans = repeated_passages(documents, length).groupBy("text_id").agg(F.collect_set(F.array("begin", "end")).alias("found"))
-    spans = spans.mapInArrow(merge, "text_id long, found array<array<long>>")
-    text = F.coalesce("text", F.lit(""))
-    rows = documents.select(F.struct("*").alias("row"), F.xxhash64(text).alias("text_id"), text.alias("text"))
-    return rows.join(sent_if_small(settle(spans, "repeat-spans"), "found"), "text_id", "left")
+    return settle(spans.mapInArrow(merge, "text_id long, found array<array<long>>"), "repeat-spans")
 
 
 def _kept(data: bytes, runs: list[tuple[int, int]]) -> bytes:
@@ -233,7 +239,9 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     A null text counts as empty; repeated rows are copies of each other, so
     their texts go if they are long enough.
     """
-    rows = _with_spans(documents.select("doc_id", "text"), length).select("row.doc_id", "text_id", "text", "found")
+    text = F.coalesce("text", F.lit(""))
+    rows = documents.select("doc_id", F.xxhash64(text).alias("text_id"), text.alias("text"))
+    rows = rows.join(sent_if_small(_stretches(documents, length), "found"), "text_id", "left").select("doc_id", "text_id", "text", "found")
     schema = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()), ("spans", pa.list_(pa.list_(pa.int64())))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,20 +253,89 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     return rows.mapInArrow(cut, "doc_id long, text_id long, n_bytes long, kept binary, spans array<array<long>>")
 
 
-def without_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
-    """All columns of the documents, and ``kept_text``: the text that ``remove_repeats`` leaves.
+def word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text begin and end; where no spaces are written, each character is a word."""
+    inside = np.concatenate([[False], INSIDE[data], [False]])
+    pairs = np.concatenate([data, [0]]).astype(np.int64)
+    single = np.flatnonzero(UNSPACED[pairs[:-1] << 8 | pairs[1:]] & (data >= 0xE0))
+    edge = inside[1:] != inside[:-1]
+    edge[single] = edge[np.minimum(single + 3, len(data))] = True
+    edges = np.flatnonzero(edge)
+    starts = inside[edges + 1]
+    return edges[starts], edges[1:][starts[:-1]]
+
+
+def _coded(documents: DataFrame) -> DataFrame:
+    """``doc_id`` (nulls last), ``row_id`` (one for rows of equal id and text) and ``code``, the text's words as codes."""
+    schema = pa.schema([("doc_id", pa.int64()), ("row_id", pa.int64()), ("code", pa.binary())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            texts = (np.frombuffer(t.as_buffer(), np.uint8) for t in rows["text"])
+            yield batch(schema, rows["doc_id"], rows["row_id"], [span_hashes(t, BYTE_CODES, *word_places(t)).astype("<u4").tobytes() for t in texts])
+
+    rows = documents.where("text != ''").select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_id"), "text")
+    return rows.mapInArrow(run, "doc_id long, row_id long, code binary")
+
+
+def _later_passages(documents: DataFrame, width: int) -> DataFrame:
+    """Runs of words (``row_id``, ``runs``) covered by passages of ``width`` words that also stand earlier."""
+    length = width * CODE
+    coded = _coded(documents)
+    stretches = _stretches(coded.select(F.col("row_id").alias("doc_id"), F.col("code").alias("text")), length)
+    schema = pa.schema([("passage", pa.int64()), ("doc_id", pa.int64()), ("row_id", pa.int64()), ("at", pa.int64())])
 
-    Characters that a removed run cuts in two go as a whole. Documents that
-    lose everything are left out; texts that were empty before stay.
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (b.slice(i, 200) for b in batches for i in range(0, len(b), 200)):
+            out: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in schema]
+            for code, found, doc_id, row_id in zip(rows["code"], *(rows[c].to_pylist() for c in ("found", "doc_id", "row_id"))):
+                data = np.frombuffer(code.as_buffer(), np.uint8)
+                at = np.concatenate([np.arange(-(-begin // CODE), (end - length) // CODE + 1) for begin, end in merged(found, len(data))])
+                hashes = span_hashes(data, BYTE_CODES, at * CODE, at * CODE + length).view(np.int64)
+                for column, values in zip(out, (hashes, np.full(len(at), doc_id), np.full(len(at), row_id), at)):
+                    column.append(values)
+            yield batch(schema, *map(np.concatenate, out))
+
+    rows = coded.withColumn("text_id", F.xxhash64("code")).join(sent_if_small(stretches, "found"), "text_id").select("doc_id", "row_id", "code", "found")
+    places = settle(rows.mapInArrow(passages, "passage long, doc_id long, row_id long, at long"), "passage-places")
+    place = F.struct("doc_id", "row_id", "at")
+    firsts = places.groupBy("passage").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    firsts = settle(firsts.select("passage", F.col("first.row_id").alias("first_row"), F.col("first.at").alias("first_at")), "passage-firsts")
+    # A passage that overlaps its own first occurrence, as in a word said over and over, would take that with it.
+    later = places.join(sent_if_small(firsts), "passage").where((F.col("row_id") != F.col("first_row")) | (F.col("at") >= F.col("first_at") + width))
+    result = pa.schema([("row_id", pa.int64()), ("runs", pa.list_(pa.list_(pa.int64())))])
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield batch(result, rows["row_id"], [list(map(list, merged([(x, x + width) for x in at], 1 << 62))) for at in rows["places"].to_pylist()])
+
+    return settle(later.groupBy("row_id").agg(F.collect_set("at").alias("places")).mapInArrow(join, "row_id long, runs array<array<long>>"), "passage-runs")
+
+
+def without_repeats(documents: DataFrame, words: int = 50) -> DataFrame:
+    """All columns of the documents, and ``kept_text``: the text without passages that stand earlier in the corpus.
+
+    Passages of more than ``words`` words count, whatever the white space
+    between these. The first occurrence by ``doc_id`` and place stays. Rows
+    with equal ``doc_id`` and text count as one document. Documents that lose
+    everything are left out; texts that were empty before stay.
     """
-    rows = _with_spans(documents, length).select("row", "found")  # the row holds the text, so it is sent once
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_id"))
+    rows = rows.join(sent_if_small(_later_passages(documents, words + 1), "runs"), "row_id", "left").select("row", "runs")
     fields = StructType([*rows.select("row").schema.fields, StructField("kept_text", StringType())])
 
+    def keep(text: pa.Scalar, runs: list[list[int]] | None) -> str | None:
+        if not runs:
+            return text.as_py()
+        data = text.as_buffer().to_pybytes()
+        starts = np.append(word_places(np.frombuffer(data, np.uint8))[0], len(data))
+        return _kept(data, [(int(starts[a]), int(starts[b])) for a, b in runs]).decode()
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (b.slice(i, 200) for b in batches for i in range(0, len(b), 200)):
-            data = [text.as_buffer().to_pybytes() if text.is_valid else b"" for text in part["row"].field("text")]
-            kept = [_kept(d, merged(found or [], len(d))).decode("utf-8", "ignore") for d, found in zip(data, part["found"].to_pylist())]
-            stays = pa.array([bool(k.strip()) or not found for k, found in zip(kept, part["found"].to_pylist())], pa.bool_())
+            runs = part["runs"].to_pylist()
+            kept = [keep(text, found) for text, found in zip(part["row"].field("text"), runs)]
+            stays = pa.array([not found or bool(k.strip()) for k, found in zip(kept, runs)], pa.bool_())
             yield pa.record_batch([part["row"], pa.array(kept, pa.string())], names=["row", "kept_text"]).filter(stays)
 
     return rows.mapInArrow(cut, fields).select(*(F.col("row")[c].alias(c) for c in documents.columns if c != "kept_text"), "kept_text")

@@ -91,6 +91,26 @@ def test_repeats_are_cut_as_by_comparing_all_strings(spark):
     assert whole.columns == [*documents(spark, []).columns, "kept_text"]
 
 
+def test_passages_of_over_fifty_words_stay_only_where_they_stand_first(spark):
+    """Compared with a search for every run of 51 words; all texts are made up."""
+    short, brief = prose(80, 51, "ab"), prose(81, 50, "cd")
+    texts = [f"{prose(82 + i, 9 + i)} {passage} {prose(90 + i, 7)}" for i, passage in enumerate([short, brief, short.replace(" ", "\n"), brief, short])]
+    texts += [short, "so " * 200, f"{prose(99, 300)}", f"{prose(98, 5)} {prose(99, 300)} end", "".join(map(chr, range(0x4E00, 0x4E50))), "x" + "".join(map(chr, range(0x4E08, 0x4E50)))]
+    seen, expected = {}, {}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[\u4e00-\u9fff]|[^\s\u4e00-\u9fff]+", text)
+        gone = set()
+        for at in range(len(words) - 50):
+            first = seen.setdefault(tuple(words[at : at + 51]), (i, at))
+            if first[0] != i or at >= first[1] + 51:
+                gone.update(range(at, at + 51))
+        if len(gone) < len(words):
+            expected[i * 3 + 1] = [w for k, w in enumerate(words) if k not in gone]
+    found = repeats.without_repeats(repeated(spark, texts)).collect()
+    assert {r.doc_id: re.findall(r"[\u4e00-\u9fff]|[^\s\u4e00-\u9fff]+", r.kept_text) for r in found} == expected
+    assert expected[1] == texts[0].split() and 16 not in expected and len(expected[19]) == 51 and expected[31] == ["x"]
+
+
 def test_common_prefix_reaches_match_all_pairs():
     """Random contexts over two letters, so that many prefixes are shared."""
     rng = np.random.default_rng(5)
