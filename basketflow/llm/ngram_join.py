@@ -46,7 +46,7 @@ def _set_id(shingles: np.ndarray) -> int:
 
 def _measure(documents: DataFrame, width: int) -> DataFrame:
     """A row for every document with its set's size and number, and rows with counts of shingle groups."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_id", pa.int64()), ("sketch", pa.binary()), ("shingles", pa.int32()), ("texts", pa.int64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("row_id", pa.int64()), ("n", pa.int64()), ("set_id", pa.int64()), ("sketch", pa.binary()), ("shingles", pa.int32()), ("texts", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << GROUP_BITS, np.int64)
@@ -57,11 +57,12 @@ def _measure(documents: DataFrame, width: int) -> DataFrame:
                 sizes.append(len(shingles))
                 ids.append(_set_id(shingles) if len(shingles) else None)
                 sketches.append(np.bincount((shingles % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH).astype("<u4").tobytes())
-            yield batch(schema, rows["doc_id"], sizes, ids, sketches, [None] * len(ids), [None] * len(ids))
+            yield batch(schema, rows["doc_id"], rows["row_id"], sizes, ids, sketches, [None] * len(ids), [None] * len(ids))
         met = np.flatnonzero(counts)
-        yield batch(schema, *[[None] * len(met)] * 4, met, counts[met])
+        yield batch(schema, *[[None] * len(met)] * 5, met, counts[met])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, set_id long, sketch binary, shingles int, texts long")
+    rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_id"), "text")
+    return rows.mapInArrow(run, "doc_id long, row_id long, n long, set_id long, sketch binary, shingles int, texts long")
 
 
 def _ranks(measured: DataFrame) -> np.ndarray:
@@ -145,20 +146,10 @@ def _verified(pairs: DataFrame, documents: DataFrame, measured: DataFrame, reps:
     return both.mapInArrow(compare, "a long, b long")
 
 
-def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The group of each document under links of at least ``percent`` / 100 Jaccard similarity.
-
-    Takes ``doc_id`` and ``text``; other columns are ignored. Words are runs
-    of characters other than white space, with A-Z as a-z; a set holds the
-    distinct runs of ``width`` words, or the whole text if it has fewer.
-    Returns a row per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that
-    links lead to. Null texts and texts without words have an empty set, are
-    linked with nothing and form a group of their own; rows without an id have
-    a null group unless a text like theirs has one. Sets are compared by
-    64-bit hashes of their shingles.
-    """
+def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Every row's ``doc_id``, ``row_id`` (one for rows of equal id and text), set size ``n`` and ``group``, null for empty sets."""
     measured = settle(_measure(documents, width), "ngram-sets")
-    sets = measured.where("shingles is null").select("doc_id", "n", "set_id")
+    sets = measured.where("shingles is null").select("doc_id", "row_id", "n", "set_id")
     reps = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     postings = _postings(documents, width, percent, _ranks(measured)).distinct()
     foremost = F.min(F.struct("at", "n", "set_id"))
@@ -189,6 +180,39 @@ def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> D
     bridged = connected(bridges).toDF("root", "joined")
 
     placed = sets.join(groups, sets.set_id == groups.node, "left").withColumn("root", F.coalesce("component", "set_id"))
-    placed = placed.join(bridged, "root", "left").withColumn("group", F.coalesce("joined", "root"))
+    return placed.join(bridged, "root", "left").select("doc_id", "row_id", "n", F.coalesce("joined", "root").alias("group"))
+
+
+def similar_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The group of each document under links of at least ``percent`` / 100 Jaccard similarity.
+
+    Takes ``doc_id`` and ``text``; other columns are ignored. Words are runs
+    of characters other than white space, with A-Z as a-z; a set holds the
+    distinct runs of ``width`` words, or the whole text if it has fewer.
+    Returns a row per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that
+    links lead to. Null texts and texts without words have an empty set, are
+    linked with nothing and form a group of their own; rows without an id have
+    a null group unless a text like theirs has one. Sets are compared by
+    64-bit hashes of their shingles.
+    """
+    placed = _grouped(documents, width, percent)
     smallest = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "group", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each_group(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The documents with one row of each group of ``similar_groups``: one with the smallest id.
+
+    Rows without an id stay only where no row of their group has one. Rows
+    with equal ids are told apart by their texts, and of equal rows one stays.
+    Texts without words all stay.
+    """
+    placed = settle(_grouped(documents, width, percent).where("group is not null").select("group", "doc_id", "row_id"), "ngram-groups")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    firsts = placed.groupBy("group").agg(F.min(order).alias("first"), F.count("*").alias("size")).where("size > 1")
+    several = placed.join(firsts.select("group", F.col("first.row_id").alias("first")), "group")
+    counted = settle(several.groupBy("row_id").agg(F.max(F.col("row_id") == F.col("first")).alias("stays"), F.count("*").alias("n")).where("not stays or n > 1"), "ngram-dropped")
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_id"))
+    kept = rows.join(sent_if_small(counted.select("row_id")), "row_id", "left_anti").select("row.*")
+    copied = counted.where("stays").select("row_id")
+    return kept if copied.isEmpty() else kept.union(rows.join(sent_if_small(copied), "row_id").dropDuplicates(["row_id"]).select("row.*"))

@@ -62,6 +62,16 @@ def test_similar_groups_match_all_pairs(spark, width, percent):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(d, len(s), expected[d]) for d, s in sets.items()}
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Equal rows, equal ids with other texts, and rows without ids; all made up."""
+    a, b, c, d = (prose(i, 60) for i in range(60, 64))
+    rows = [(5, a), (5, a), (3, b), (5, b + " end"), (None, c), (None, c), (None, d), (9, d), (7, None), (8, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = ngram_join.one_of_each_group(table)
+    assert found.columns == table.columns
+    assert Counter(map(tuple, found.collect())) == Counter([(5, a), (3, b), (None, c), (9, d), (7, None), (8, "")])
+
+
 def pieces(line: str) -> set[str]:
     return {m[1] for m in re.finditer(r"(?s)(?=(.{1,12}))\S{1,12}", line)}
 
