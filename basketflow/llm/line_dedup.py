@@ -1,7 +1,7 @@
 """Keep one of all equal or nearly equal lines of a corpus, with DataFrame functions alone.
 
-A line's shingles are the pieces of up to ``SHINGLE`` characters that begin at
-its words, and within long words at every ``SHINGLE``th character. MinHash
+A line's shingles are the pieces of ``SHINGLE`` characters that begin at each of
+its characters; a shorter line is one shingle. MinHash
 signatures over them are cut into bands; lines that agree on a band are
 compared with the band's first line by their exact Jaccard similarity, and the
 links make components, of which the first line in the corpus stays.
@@ -15,15 +15,23 @@ from pyspark.sql import functions as F
 from basketflow.llm.components import connected
 from basketflow.llm.tables import sent_if_small, settle
 
-SHINGLE = 12
+SHINGLE = 5
 #: With 6 bands of 3 values, 98.6 % of the pairs at a similarity of 0.8 meet, and 99.99 % at 0.9.
 BANDS, ROWS = 6, 3
-#: Below this many shingles a line similar by 0.8 or more has equal shingles.
-FEWEST = 4
+#: Each orders the hashes of shingles anew; multiples of the golden ratio spread evenly, so the orders differ from the first bit on.
+MASKS = [((i + 1) * 0x9E3779B9 & 0xFFFFFFFF) - (1 << 31) for i in range(BANDS * ROWS)]
 
 
 def _shingles(line: str) -> Column:
-    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{1,{SHINGLE}}}))\S{{1,{SHINGLE}}}"), F.lit(1))
+    return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))."), F.lit(1)))
+
+
+def _alike(a: str, b: str, similarity: float) -> Column:
+    """Whether the sets of shingles of two lines are similar enough; lambdas hold what is used twice."""
+    hashes = lambda line: F.array_distinct(F.transform(_shingles(line), lambda x: F.xxhash64(x)))
+    sets = F.array(F.struct(hashes(a).alias("a"), hashes(b).alias("b")))
+    enough = lambda x: F.exists(F.array(F.size(F.array_intersect(x.a, x.b))), lambda n: n >= similarity * (F.size(x.a) + F.size(x.b) - n))
+    return F.exists(sets, enough)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -34,20 +42,17 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def _similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
     """Pairs of line ids (``a``, ``b``) of similar lines: each line with the first one of its bands."""
-    pieces = lines.select("line_id", F.explode(_shingles("line")).alias("piece")).select("line_id", F.xxhash64("piece").alias("piece"))
-    least = [F.min(F.hash("piece", F.lit(i))).alias(f"m{i}") for i in range(BANDS * ROWS)]
-    signatures = pieces.groupBy("line_id").agg(F.count("*").alias("n"), *least).where(F.col("n") >= FEWEST)
+    pieces = lines.select("line_id", F.explode(_shingles("line")).alias("piece")).select("line_id", F.hash("piece").alias("piece"))
+    signatures = pieces.groupBy("line_id").agg(*(F.min(F.col("piece").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(MASKS)))
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
     banded = signatures.select("line_id", F.explode(bands).alias("band"))
     shared = banded.groupBy("band").agg(F.min("line_id").alias("a"), F.max("line_id").alias("z")).where("a != z").drop("z")
     pairs = settle(banded.join(shared, "band").where("a != line_id").select("a", F.col("line_id").alias("b")).distinct(), "line-pairs")
 
     ids = settle(pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct(), "line-ids")
-    sets = lines.select("line_id", "line").join(sent_if_small(ids), "line_id").dropDuplicates(["line_id"])
-    sets = sets.select("line_id", F.array_distinct(F.transform(_shingles("line"), lambda x: F.xxhash64(x))).alias("set"))
-    both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
-    shared_size = F.size(F.array_intersect("a_set", "b_set"))
-    return both.where(shared_size >= similarity * (F.size("a_set") + F.size("b_set") - shared_size)).select("a", "b")
+    texts = lines.select("line_id", "line").join(sent_if_small(ids), "line_id").dropDuplicates(["line_id"])
+    both = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
+    return both.where(_alike("a_line", "b_line", similarity)).select("a", "b")
 
 
 def deduplicate_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:

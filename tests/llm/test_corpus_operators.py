@@ -73,7 +73,7 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def pieces(line: str) -> set[str]:
-    return {m[1] for m in re.finditer(r"(?s)(?=(.{1,12}))\S{1,12}", line)}
+    return {line[i : i + 5] for i in range(max(1, len(line) - 4))}
 
 
 def test_lines_that_stay_are_the_first_of_their_kind(spark):
@@ -85,7 +85,7 @@ def test_lines_that_stay_are_the_first_of_their_kind(spark):
     kept, expected = [], defaultdict(list)
     for doc_id, at, line in every:
         own = pieces(line)
-        same = line.strip(" ") and any(line == other or (len(own) >= 4 and len(own & theirs) >= 0.8 * len(own | theirs)) for other, theirs in kept)
+        same = line.strip(" ") and any(line == other or len(own & theirs) >= 0.8 * len(own | theirs) for other, theirs in kept)
         if not same:
             expected[doc_id].append(line)
             kept.append((line, own))
@@ -93,6 +93,14 @@ def test_lines_that_stay_are_the_first_of_their_kind(spark):
     assert sum(r.n_dropped for r in found.values()) == len(every) - sum(map(len, expected.values()))
 
 
+def test_short_lines_with_one_more_letter_are_dropped(spark):
+    """Few long words, and a line without spaces; made up."""
+    lines = ["international correspondence department", "".join(map(chr, range(0x4E00, 0x4E40)))]
+    changed = [lines[0] + "s", lines[1][:3] + "x" + lines[1][3:]]
+    table = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*changed, "own"]))], "doc_id long, text string")
+    assert {r.doc_id: r.kept_text for r in line_dedup.deduplicate_lines(table).collect()} == {1: "\n".join(lines), 2: "own"}
+
+
 def test_grammar_weighs_matches_by_their_clause():
     grammar = toxicity.Grammar(dict.fromkeys(["idiot", "scum"], toxicity.LISTED))
     # Insults made up for the test.
