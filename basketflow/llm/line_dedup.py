@@ -3,23 +3,26 @@
 A line's shingles are the pieces of ``SHINGLE`` characters that begin at each of
 its characters; a shorter line is one shingle. MinHash
 signatures over them are cut into bands; lines that agree on a band are
-compared with the band's first line by their exact Jaccard similarity, and the
-links make components, of which the first line in the corpus stays.
+compared by their exact Jaccard similarity, unless their sketches rule it out, first with the band's first line,
+then with each other where their components are still apart. Of each component
+the first line in the corpus stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.llm.components import connected
 from basketflow.llm.tables import sent_if_small, settle
 
 SHINGLE = 5
-#: With 6 bands of 3 values, 98.6 % of the pairs at a similarity of 0.8 meet, and 99.99 % at 0.9.
-BANDS, ROWS = 6, 3
-#: Each orders the hashes of shingles anew; multiples of the golden ratio spread evenly, so the orders differ from the first bit on.
-MASKS = [((i + 1) * 0x9E3779B9 & 0xFFFFFFFF) - (1 << 31) for i in range(BANDS * ROWS)]
+#: With 9 bands of 4 values, 99.1 % of the pairs at a similarity of 0.8 meet, and 99.99 % at 0.9.
+BANDS, ROWS = 9, 4
+#: A line's sketch has a bit for each group of shingles, in so many longs.
+LONGS = 4
+#: Orders the hashes of shingles anew for each band; multiples of the golden ratio spread evenly, so the orders differ from the first bits on.
+MASKS = [(band * 0x9E3779B9 & 0xFFFFFFFF) - (1 << 31) for band in range(BANDS)]
 
 
 def _shingles(line: str) -> Column:
@@ -40,19 +43,50 @@ def _lines(documents: DataFrame) -> DataFrame:
     return rows.where(F.trim("line") != "").withColumn("line_id", F.xxhash64("line"))
 
 
-def _similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of line ids (``a``, ``b``) of similar lines: each line with the first one of its bands."""
-    pieces = lines.select("line_id", F.explode(_shingles("line")).alias("piece")).select("line_id", F.hash("piece").alias("piece"))
-    signatures = pieces.groupBy("line_id").agg(*(F.min(F.col("piece").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(MASKS)))
+def _signatures(lines: DataFrame) -> DataFrame:
+    """Each line's ``bands`` and ``sketch``, and the number ``n`` that its set of shingles doesn't exceed."""
+    pieces = lines.select("line_id", F.greatest(F.length("line") - (SHINGLE - 1), F.lit(1)).alias("n"), F.explode(_shingles("line")).alias("piece"))
+    pieces = pieces.select("line_id", "n", *(F.hash("piece", F.lit(r)).alias(f"h{r}") for r in range(ROWS)))
+    least = [F.min(F.col(f"h{r}").bitwiseXOR(F.lit(mask))).alias(f"m{b * ROWS + r}") for b, mask in enumerate(MASKS) for r in range(ROWS)]
+    sketch = [F.bit_or(F.expr(f"if((h0 & {LONGS - 1}) = {k}, shiftleft(1L, shiftright(h0, 8) & 63), 0L)")).alias(f"s{k}") for k in range(LONGS)]
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
-    banded = signatures.select("line_id", F.explode(bands).alias("band"))
-    shared = banded.groupBy("band").agg(F.min("line_id").alias("a"), F.max("line_id").alias("z")).where("a != z").drop("z")
-    pairs = settle(banded.join(shared, "band").where("a != line_id").select("a", F.col("line_id").alias("b")).distinct(), "line-pairs")
+    return pieces.groupBy("line_id").agg(F.max("n").alias("n"), *least, *sketch).select("line_id", bands.alias("bands"), F.struct("n", *(f"s{k}" for k in range(LONGS))).alias("sketch"))
 
+
+def _possible(a: str, b: str, similarity: float) -> Column:
+    """Whether two sketches differ in no more bits than sets of shingles that are similar enough can."""
+    differ = sum(F.bit_count(F.col(a)[f"s{k}"].bitwiseXOR(F.col(b)[f"s{k}"])) for k in range(LONGS))
+    return differ * (1 + similarity) <= (1 - similarity) * (F.col(a)["n"] + F.col(b)["n"]) + 1e-6
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Those of the settled pairs (``a``, ``b``) whose lines are similar enough."""
     ids = settle(pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct(), "line-ids")
     texts = lines.select("line_id", "line").join(sent_if_small(ids), "line_id").dropDuplicates(["line_id"])
     both = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
-    return both.where(_alike("a_line", "b_line", similarity)).select("a", "b")
+    return settle(both.where(_alike("a_line", "b_line", similarity)).select("a", "b"), "line-links")
+
+
+def _components(lines: DataFrame, similarity: float) -> DataFrame:
+    """The component (``node``, ``component``) of each line that is similar to another of its bands."""
+    signatures = settle(_signatures(lines), "line-signatures")
+    band = Window.partitionBy("band")
+    banded = signatures.select("line_id", F.explode("bands").alias("band"))
+    shared = banded.select("band", "line_id", F.min("line_id").over(band).alias("a"), F.max("line_id").over(band).alias("z")).where("a != z")
+    met = settle(settle(shared.drop("z"), "line-bands").join(signatures.select("line_id", "sketch"), "line_id"), "line-band-sketches")
+    leaders = met.where("line_id = a").select("band", F.col("sketch").alias("a_sketch"))
+    first = met.where("line_id != a").join(leaders, "band").where(_possible("a_sketch", "sketch", similarity))
+    first = settle(first.select("a", F.col("line_id").alias("b")).distinct(), "line-pairs")
+    links = _verified(first, lines, similarity)
+    groups = connected(links)
+
+    placed = met.join(groups, met.line_id == groups.node, "left").select("band", "line_id", "sketch", F.coalesce("component", "line_id").alias("component"))
+    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
+    placed = settle(placed.join(apart, "band"), "line-open-bands")
+    side = lambda name: placed.select("band", F.col("line_id").alias(name), F.col("sketch").alias(f"{name}_sketch"), F.col("component").alias(f"{name}_component"))
+    both = side("a").join(side("b"), "band").where("a < b and a_component != b_component")
+    second = settle(both.where(_possible("a_sketch", "b_sketch", similarity)).select("a", "b").distinct().join(first, ["a", "b"], "left_anti"), "line-second-pairs")
+    return groups if second.isEmpty() else connected(links.union(_verified(second, lines, similarity)))
 
 
 def deduplicate_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -68,7 +102,7 @@ def deduplicate_lines(documents: DataFrame, similarity: float = 0.8) -> DataFram
     lines = _lines(documents.select("doc_id", "text"))
     place = F.struct("doc_id", "row_id", "at")
     firsts = settle(lines.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("n")), "line-firsts")
-    groups = connected(settle(_similar_lines(lines, similarity), "line-links"))
+    groups = _components(lines, similarity)
     grouped = firsts.join(groups, firsts.line_id == groups.node, "left").withColumn("component", F.coalesce("component", "line_id"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("times")).where("times > 1")
     repeated = settle(grouped.select("line_id", "component").join(kept, "component").select("line_id", "kept.row_id", "kept.at"), "line-repeats")

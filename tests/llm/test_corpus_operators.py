@@ -101,6 +101,28 @@ def test_short_lines_with_one_more_letter_are_dropped(spark):
     assert {r.doc_id: r.kept_text for r in line_dedup.deduplicate_lines(table).collect()} == {1: "\n".join(lines), 2: "own"}
 
 
+def test_lines_of_a_band_are_linked_as_by_comparing_all(spark):
+    """Lines from one made-up template with a few words changed, so that bands hold unlike lines too."""
+    rng, base, lines = np.random.default_rng(8), prose(70, 30).split(), set()
+    for _ in range(150):
+        words = list(base)
+        for at in rng.integers(0, 30, 3):
+            words[at] = f"w{rng.integers(9)}"
+        lines.add(" ".join(words))
+    table = spark.createDataFrame([(i, line) for i, line in enumerate(sorted(lines))], "line_id long, line string").cache()
+    sets, bands, links = {r.line_id: pieces(r.line) for r in table.collect()}, defaultdict(list), set()
+    for r in line_dedup._signatures(table).collect():
+        for band in r.bands:
+            bands[band].append(r.line_id)
+    for members in bands.values():
+        links |= {(a, b) for a in members for b in members if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    stars = {(min(m), b) for m in bands.values() for b in m} & links
+    expected = groups_of(sets, links)
+    found = {r.node: r.component for r in line_dedup._components(table, 0.8).collect()}
+    assert groups_of(sets, stars) != expected
+    assert {n: found.get(n, n) for n in sets} == expected
+
+
 def test_grammar_weighs_matches_by_their_clause():
     grammar = toxicity.Grammar(dict.fromkeys(["idiot", "scum"], toxicity.LISTED))
     # Insults made up for the test.
