@@ -38,6 +38,10 @@ REPORTS = frozenset("said says wrote called quoted reported according sagte schr
 TARGETED, NEGATED, REPORTED = 1.0, -2.5, -2.0
 #: Weight of a listed word that the labelled rows say nothing about, and of a text without any match.
 LISTED, BASE = 4.5, -3.0
+#: Most that negated or reported words add up to, and an untargeted word that a text of more than ``SHORT`` words says once.
+MILD, SHORT = 2.5, 5
+#: In texts of more words than this, weights count by their share of so many words.
+SPAN = 100
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.!?;:,\n]")
@@ -85,21 +89,27 @@ class Grammar:
             done = end.end() if end else len(text)
             yield text[begin:done]
 
-    def clause_weight(self, clause: str) -> float:
-        """Sum of the weights of a clause's matches, each by the state in which the grammar meets it."""
-        state, total = (0, 0, 0), 0.0
+    def matches(self, clause: str) -> Iterator[tuple[float, float]]:
+        """The weight of each match in a clause, and what the state in which the grammar meets it adds to that."""
+        state = 0, 0, 0
         words = WORD.findall(clause)
         for i, word in enumerate(words):
             state = STEPS[state, tuple(word in group for group in CONTEXTS)]
             found = [self.stems[word[:n]] for n in range(3, len(word) + 1) if word[:n] in self.stems]
             if found:
                 follows = any(w in TARGETS for w in words[i + 1 : i + 3]) and not state[0]
-                total += max(0.0, max(found) + WEIGHTS[state] + TARGETED * follows)
-        return total
+                context = WEIGHTS[state] + TARGETED * follows
+                yield max(0.0, max(found) + context), context
 
     def score(self, text: str) -> float:
         """Probability-like score of a whole text, from 0 to 1."""
-        total = BASE + sum(map(self.clause_weight, self.clauses(text.lower())))
+        found = [match for clause in self.clauses(text.lower()) for match in self.matches(clause)]
+        size = len(text.split()) if found else 0
+        meant = [weight for weight, context in found if context >= 0]
+        total = sum(meant) * min(1.0, SPAN / max(1, size))
+        if len(meant) == 1 and size > SHORT and not any(context > 0 for _, context in found):
+            total = min(total, MILD)
+        total = BASE + max(total, min(MILD, max((weight for weight, context in found if context < 0), default=0.0)))
         return 1 / (1 + math.exp(-min(total, 30.0)))
 
 
@@ -108,6 +118,7 @@ def learned_stems(rows: Iterable[tuple[str, int]], least: int = 6, ratio: float
 
     A text that shares most of its word pairs with an earlier one is skipped,
     so that copies of one toxic text don't turn its every word into an insult.
+    Listed words that stand in clean texts are returned with a lower weight.
     """
     seen: set[int] = set()
     counts, texts = (Counter(), Counter()), [0, 0]
@@ -126,7 +137,9 @@ def learned_stems(rows: Iterable[tuple[str, int]], least: int = 6, ratio: float
         if n >= least and odds >= ratio and not any(stem[:k] in found for k in range(4, len(stem))):
             found[stem] = min(6.5, max(LISTED, math.log(odds)))
     longest = {s: max((t for t, n in counts[1].items() if t.startswith(s) and n >= 0.9 * counts[1][s]), key=len) for s in found}
-    return {longest[s]: weight for s, weight in found.items()}
+    met = {s: (counts[0][s[:9]], counts[1][s[:9]]) for s in (*INSULTS, *THREATS)}
+    lowered = {s: max(0.0, LISTED + math.log((toxic + 1) / (clean + 1))) for s, (clean, toxic) in met.items() if clean > toxic}
+    return lowered | {longest[s]: weight for s, weight in found.items()}
 
 
 def fit(documents: DataFrame, labels: DataFrame, most_rows: int = 8000) -> dict[str, float]:

@@ -131,6 +131,18 @@ def test_grammar_weighs_matches_by_their_clause():
     assert grammar.score("scum. idiot! you") > targeted - 0.01
 
 
+def test_ordinary_texts_with_a_listed_word_are_clean():
+    """Texts and labels are made up."""
+    listed = dict.fromkeys([*toxicity.INSULTS, *toxicity.THREATS], toxicity.LISTED)
+    grammar = toxicity.Grammar(listed)
+    assert grammar.score(f"{prose(1, 400)}. The court heard of a murder, and of trash. {prose(2, 400)}") < 0.5
+    assert grammar.score("The police spoke of a murder in the old town") < 0.5
+    assert grammar.score("He is not an idiot. She is never a loser.") < 0.5
+    assert grammar.score("You are an idiot and a pathetic loser, all of you") > 0.9
+    labelled = [(f"{prose(i, 12)} clown {prose(i + 100, 12)}", 0) for i in range(80)]
+    assert toxicity.Grammar(listed | toxicity.learned_stems(labelled)).score("a clown came") < 0.5
+
+
 def test_held_out_labels_are_predicted(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     found = {r.doc_id: r for r in queries.toxicity_scores(spark, folder).collect()}
