@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import byte_bpe, exact_search, license_templates, line_dedup, ngram_join, packing, perspectives, repeats, simhash, toxicity
+from basketflow.llm import (
+    byte_bpe,
+    exact_search,
+    language_tagger,
+    lexical_search,
+    license_templates,
+    line_dedup,
+    ngram_join,
+    packing,
+    perspectives,
+    repeats,
+    simhash,
+    token_alignment,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +88,22 @@ def fingerprint_robustness(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return byte_bpe.encoding_digests(_table(spark, folder, "documents"), vocabulary_path())
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by the terms they share."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document; a quarter of them, chosen by a checksum of the id, is kept out of the fit."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_tagger.fit(documents.where(~held_out))
+    return language_tagger.main_language(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_correspondence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    piece_model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), vocabulary_path(), piece_model)

@@ -52,15 +52,20 @@ def span_hashes(data: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: n
     return mixed((sums[ends] - sums[starts]) * inverses[starts])
 
 
-def words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a block in order, and at which word each text begins (with the end)."""
+def word_spans(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a block begin and end; no word crosses from one text into the next."""
     member = inside[data]
     before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
     before[1:], after[:-1] = member[:-1], member[1:]
     edges = bounds[1:-1]
     before[edges[edges < len(data)]] = False
     after[edges[edges > 0] - 1] = False
-    starts, ends = np.flatnonzero(member & ~before), np.flatnonzero(member & ~after) + 1
+    return np.flatnonzero(member & ~before), np.flatnonzero(member & ~after) + 1
+
+
+def words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a block in order, and at which word each text begins (with the end)."""
+    starts, ends = word_spans(data, bounds, inside)
     return span_hashes(data, codes, starts, ends), np.searchsorted(starts, bounds)
 
 
