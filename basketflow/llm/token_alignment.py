@@ -81,7 +81,8 @@ class TokenPair:
 
     def _chunk(self, chunk: str) -> tuple[bytes, bytes] | None:
         """Ids of A and B for a piece of text that begins with a space; None where one of them loses bytes."""
-        a, b, whole = self.a.encode_ordinary(chunk), self.b.encode(chunk[1:]), chunk.encode()
+        # B puts a space in front of any text but an empty one, so a lone space is looked up.
+        a, b, whole = self.a.encode_ordinary(chunk), self.b.encode(chunk[1:]) or [self.b.piece_to_id("▁")], chunk.encode()
         if b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
             return None
         return np.array(a, np.uint32).tobytes(), np.array(b, np.uint32).tobytes()
