@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.plans import activity as act
-from basketflow.plans import approx, campaigns, conversion, customers, engagement, jobs, landing, models, quality, revenue, timing
+from basketflow.plans import approx, baskets, campaigns, conversion, customers, engagement, jobs, landing, models, quality, revenue, timing
 from basketflow.sources import tables as t
 
 
@@ -377,3 +377,13 @@ def rejected_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer, scores from 1 to 5 for how recently, how often and for how much they bought."""
     return campaigns.customer_rfm_scores(t.transactions(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the five others whose buyers overlap most with its own."""
+    return baskets.products_bought_together(t.transactions(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each buyer, five catalog products not bought yet, learned from buyers with similar purchases."""
+    return baskets.product_recommendations(t.transactions(spark, data_dir), t.products(spark, data_dir))

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from basketflow import analyses as an
-from basketflow.plans import activity, campaigns, conversion, customers, engagement, quality, revenue, timing
+from basketflow.plans import activity, baskets, campaigns, conversion, customers, engagement, quality, revenue, timing
 from tests.compare import assert_same_rows
 from tests.conftest import data_root
 
@@ -57,6 +57,7 @@ CASES = {
     "new_user_first_purchase_lag": (an.new_user_first_purchase_lag, customers.NEW_USER_FIRST_PURCHASE_LAG_SQL),
     "session_conversion": (an.session_conversion, customers.SESSION_CONVERSION_SQL),
     "purchase_log_reconciliation": (an.purchase_log_reconciliation, customers.PURCHASE_LOG_RECONCILIATION_SQL),
+    "products_bought_together": (an.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "customer_rfm_scores": (an.customer_rfm_scores, campaigns.CUSTOMER_RFM_SCORES_SQL),
 }
 
