@@ -69,6 +69,7 @@ STREAMS = {
     "dedupe-activity": live.start_dedupe_activity,
     "hourly-activity": _hourly,
     "sessions": live.start_activity_sessions,
+    "cart-reminders": live.start_cart_reminders,
     "category-revenue": live.start_category_revenue,
     "landing-ingest": _landing,
     "landing-text": _landing_text,

@@ -28,7 +28,8 @@ def plain_number(c: Column) -> Column:
 
 def write_lines(lines: DataFrame, path: str, order: list[Column], mode: str = "errorifexists") -> str:
     """Writes a one-column DataFrame of text lines, sorted, into one part file."""
-    lines.coalesce(1).sortWithinPartitions(*order).select("value").write.mode(mode).text(path)
+    # An exchange before the single writer keeps what made the lines parallel.
+    lines.repartition(1).sortWithinPartitions(*order).select("value").write.mode(mode).text(path)
     return path
 
 
@@ -75,7 +76,7 @@ def write_csv_report(rows: DataFrame, path: str, mode: str = "errorifexists") ->
         F.col("total_revenue").alias("_revenue"),
     )
     (
-        report.coalesce(1)
+        report.repartition(1)
         .sortWithinPartitions(F.asc("Category"), F.desc("_revenue"))
         .drop("_revenue")
         .write.mode(mode)

@@ -17,7 +17,7 @@ functions return the hours and sessions that no row can change any more; with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,7 +26,7 @@ from basketflow.operators.sessions import sessions_of_summaries, summarise_slots
 from basketflow.plans.conversion import conversion_by_category
 from basketflow.plans.landing import landing_activity_ingest, landing_activity_rejects
 from basketflow.sources.landing import ACTIVITY_PREFIX, number_lines, scanned_lines
-from basketflow.streaming import changelog
+from basketflow.streaming import changelog, once
 from basketflow.streaming.feeds import activity_feed, as_instant, as_wall_clock, landing_feed, transaction_feed
 
 LATE_AFTER_SECONDS = 2 * 3600
@@ -90,12 +90,11 @@ def _late(df: DataFrame) -> F.Column:
 
 
 def _newest() -> F.Column:
-    return F.max(ntz_micros("received_ts")).alias("newest_arrival")
+    return F.max(ntz_micros("received_ts")).alias(once.NEWEST)
 
 
-def _unchangeable(summaries: DataFrame, end: F.Column) -> F.Column:
-    """True where ``end`` (microseconds) is so long before the newest arrival that only late rows could precede it."""
-    newest = summaries.agg(F.max("newest_arrival")).first()[0]
+def _over(end: F.Column, newest: int) -> F.Column:
+    """True where ``end`` (microseconds) is so long before the newest arrival that only late rows could still precede it."""
     return end + F.lit(LATE_AFTER_SECONDS * 1_000_000) <= F.lit(newest)
 
 
@@ -109,38 +108,59 @@ def hourly_counts(rows: DataFrame) -> DataFrame:
     return hours.select(as_wall_clock(F.col("w.start")).alias("window_start"), "interactions", "purchases", "newest_arrival")
 
 
+def _add_hours(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start").agg(
+        F.sum("interactions").alias("interactions"), F.sum("purchases").alias("purchases"), F.max(once.NEWEST).alias(once.NEWEST)
+    )
+
+
+def _close_hours(rows: DataFrame, newest: int) -> tuple[DataFrame, DataFrame]:
+    hours = _add_hours(rows)
+    over = _over(ntz_micros("window_start") + F.lit(3_600_000_000), newest)
+    return hours.where(over).drop(once.NEWEST), hours.where(~over)
+
+
 def start_hourly_activity(
     spark: SparkSession, feed_dir: str, output_dir: str, late_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, trigger: dict | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Two queries: late rows to ``late_dir``; each micro-batch's counts per hour to ``output_dir``."""
+    """Two queries: late rows to ``late_dir``; each hour's counts to ``output_dir``, once it is over."""
     feed = activity_feed(spark, feed_dir, max_files_per_trigger)
     late = _start(feed.where(_late(feed)), checkpoint_dir + "/late", mode="append", trigger=trigger, path=late_dir)
-    write = changelog.batch_writer(output_dir)
     counts = _start(
         feed.where(~_late(feed)), checkpoint_dir + "/hours", mode="append", trigger=trigger,
-        sink=lambda batch, batch_id: write(hourly_counts(batch), batch_id),
+        sink=once.writer(output_dir, hourly_counts, _close_hours),
     )
     return late, counts
 
 
 def read_hourly_activity(spark: SparkSession, output_dir: str, feed_ended: bool = False) -> DataFrame:
     """Counts of the hours that can no longer change; of all hours when the feed has ended."""
-    saved = spark.read.parquet(output_dir)
-    hours = saved.groupBy("window_start").agg(F.sum("interactions").alias("interactions"), F.sum("purchases").alias("purchases"))
-    return hours if feed_ended else hours.where(_unchangeable(saved, ntz_micros("window_start") + F.lit(3_600_000_000)))
+    final = once.final_rows(spark, output_dir)
+    return final.unionByName(once.open_rows(spark, output_dir).drop(once.NEWEST)) if feed_ended else final
 
 
 # Sessions ------------------------------------------------------------------------
 
 
+def _close_sessions(rows: DataFrame, newest: int) -> tuple[DataFrame, DataFrame]:
+    # An event exactly one gap after the last one would still belong to the session.
+    over = _over(ntz_micros("session_end") + F.lit(SESSION_GAP_SECONDS * 1_000_000 + 1), newest)
+    closed = sessions_of_summaries(rows, SESSION_GAP_SECONDS).where(over)
+    # A user's sessions close in the order of time, so what lies behind the last closed one is open.
+    behind = closed.groupBy("user_id").agg(F.max("session_end").alias("_closed"))
+    left = rows.join(behind, "user_id", "left").where("_closed is null or _first > _closed").drop("_closed")
+    return closed, left
+
+
 def start_activity_sessions(
     spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str,
     max_files_per_trigger: int | None = None, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Saves each micro-batch's events as summaries per user, minute and product, from which sessions are read.
+    """Appends each session once, after it has closed.
 
-    The only state are the ids of the last hours' events, by which copies are dropped.
+    Open sessions are kept as summaries per user, minute and product; the only
+    other state are the ids of the last hours' events, by which copies are dropped.
     """
     feed = activity_feed(spark, feed_dir, max_files_per_trigger)
     rows = (
@@ -149,19 +169,66 @@ def start_activity_sessions(
         .withWatermark("_arrival", COPIES_WITHIN)
         .dropDuplicatesWithinWatermark(["log_id"])
     )
-    write = changelog.batch_writer(output_dir)
-    return _start(
-        rows, checkpoint_dir, mode="append", trigger=trigger,
-        sink=lambda batch, batch_id: write(summarise_slots(batch, _newest()), batch_id),
-    )
+    summarise = lambda batch: summarise_slots(batch, _newest())
+    return _start(rows, checkpoint_dir, mode="append", trigger=trigger, sink=once.writer(output_dir, summarise, _close_sessions))
 
 
 def read_activity_sessions(spark: SparkSession, output_dir: str, feed_ended: bool = False) -> DataFrame:
     """Sessions that can no longer change; all sessions when the feed has ended."""
-    saved = spark.read.parquet(output_dir)
-    found = sessions_of_summaries(saved, SESSION_GAP_SECONDS)
-    # An event exactly one gap after the last one would still belong to the session.
-    return found if feed_ended else found.where(_unchangeable(saved, ntz_micros("session_end") + F.lit(SESSION_GAP_SECONDS * 1_000_000 + 1)))
+    final = once.final_rows(spark, output_dir)
+    if not feed_ended:
+        return final
+    return final.unionByName(sessions_of_summaries(once.open_rows(spark, output_dir), SESSION_GAP_SECONDS))
+
+
+# Cart reminders ------------------------------------------------------------------
+
+REMIND_AFTER_SECONDS = 24 * 3600
+
+
+def _cart_events(batch: DataFrame) -> DataFrame:
+    """Events that open or end a wait for a purchase."""
+    used = F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("activity_type").isin("AddToCart", "Purchase")
+    return batch.where(used & ~_late(batch)).select(
+        "log_id", "user_id", "product_id", F.col("activity_ts").alias("cart_ts"),
+        (F.col("activity_type") == "Purchase").alias("bought"), ntz_micros("received_ts").alias(once.NEWEST),
+    )
+
+
+def unsettled_carts(events: DataFrame) -> DataFrame:
+    """Cart events that no purchase and no new cart event of the same user and product follows within a day.
+
+    At equal times a purchase comes last, and cart events come in the order of
+    their ids, so only the next event has to be looked at.
+    """
+    order = Window.partitionBy("user_id", "product_id").orderBy("cart_ts", "bought", "log_id")
+    waited = ntz_micros(F.lead("cart_ts").over(order)) - ntz_micros("cart_ts")
+    waiting = events.withColumn("_waited", waited).where(~F.col("bought"))
+    unsettled = waiting.where(F.col("_waited").isNull() | (F.col("_waited") > F.lit(REMIND_AFTER_SECONDS * 1_000_000)))
+    return unsettled.select("log_id", "user_id", "product_id", "cart_ts")
+
+
+def _close_carts(rows: DataFrame, newest: int) -> tuple[DataFrame, DataFrame]:
+    # An event exactly a day later would still settle the wait. Events stay as long
+    # as their own wait could be open, so copies and what settles earlier waits are known.
+    events = rows.dropDuplicates(["log_id"])
+    over = _over(ntz_micros("cart_ts") + F.lit(REMIND_AFTER_SECONDS * 1_000_000 + 1), newest)
+    return unsettled_carts(events).where(over), events.where(~over)
+
+
+def start_cart_reminders(
+    spark: SparkSession, feed_dir: str, output_dir: str, checkpoint_dir: str,
+    max_files_per_trigger: int | None = None, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Appends a reminder for each product that a user put in the cart and did not buy within a day, once nothing can settle it."""
+    feed = activity_feed(spark, feed_dir, max_files_per_trigger)
+    return _start(feed, checkpoint_dir, mode="append", trigger=trigger, sink=once.writer(output_dir, _cart_events, _close_carts))
+
+
+def read_cart_reminders(spark: SparkSession, output_dir: str, feed_ended: bool = False) -> DataFrame:
+    """Reminders that nothing can settle any more; when the feed has ended, those of all open waits as well."""
+    final = once.final_rows(spark, output_dir)
+    return final.unionByName(unsettled_carts(once.open_rows(spark, output_dir))) if feed_ended else final
 
 
 # Category conversion ----------------------------------------------------------------

@@ -30,7 +30,11 @@ def data_dir():
     return os.path.join(data_root(), "sf0.01")
 
 
-@pytest.mark.parametrize("name", [n for n in all_analyses() if n not in {"user_behavior_segments", "purchase_propensity"}])
+#: Fitted models; recommendations are scored as matrix products, a block of buyers at a time.
+MODELS = {"user_behavior_segments", "purchase_propensity", "product_recommendations"}
+
+
+@pytest.mark.parametrize("name", [n for n in all_analyses() if n not in MODELS])
 def test_no_python_udf(spark, data_dir, name):
     text = formatted(getattr(analyses, name)(spark, data_dir))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
