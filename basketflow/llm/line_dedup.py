@@ -1,38 +1,51 @@
 """Keep one of all equal or nearly equal lines of a corpus, with DataFrame functions alone.
 
-A line's shingles are the pieces of ``SHINGLE`` characters that begin at each of
-its characters; a shorter line is one shingle. MinHash
-signatures over them are cut into bands; lines that agree on a band are
-compared by their exact Jaccard similarity, unless their sketches rule it out, first with the band's first line,
-then with each other where their components are still apart. Of each component
-the first line in the corpus stays.
+MinHash signatures over pieces of ``SPAN`` characters are cut into bands. Lines
+that agree on a band are compared by the exact Jaccard similarity of their
+shingles, the pieces of ``SHINGLE`` characters that begin at each character (a
+shorter line is one shingle): first with the band's first line, then with all
+lines of the band in other components. Of each component the first line in the
+corpus stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.components import connected
-from basketflow.llm.tables import sent_if_small, settle
+from basketflow.llm.tables import discard, sent_if_small, settle
 
 SHINGLE = 5
-#: With 9 bands of 4 values, 99.1 % of the pairs at a similarity of 0.8 meet, and 99.99 % at 0.9.
-BANDS, ROWS = 9, 4
-#: A line's sketch has a bit for each group of shingles, in so many longs.
-LONGS = 4
-#: Orders the hashes of shingles anew for each band; multiples of the golden ratio spread evenly, so the orders differ from the first bits on.
+#: Longer pieces are rarely shared by unlike lines of one language, so few bands bring such lines together.
+SPAN = 9
+#: At a similarity of 0.8 by shingles, lines share at least 0.67 of their longer pieces; then 97 % of the pairs meet, and 99.9 % at 0.9.
+BANDS, ROWS = 10, 3
+#: Orders the hashes anew for each band; multiples of the golden ratio spread evenly, so the orders differ from the first bits on.
 MASKS = [(band * 0x9E3779B9 & 0xFFFFFFFF) - (1 << 31) for band in range(BANDS)]
+#: Bytes of a character in UTF-32, where a piece is found without reading what stands before it.
+WIDE = 4
+
+
+def _starts(length: Column, size: int) -> Column:
+    """Where the pieces of ``size`` characters begin in a line of so many; a shorter line is one piece."""
+    return F.sequence(F.lit(0), F.greatest(length - size, F.lit(0)))
+
+
+def _piece(code: Column, start: Column, size: int) -> Column:
+    return F.xxhash64(F.substring(code, start * WIDE + 1, F.lit(size * WIDE)))
 
 
 def _shingles(line: str) -> Column:
-    return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))."), F.lit(1)))
+    """The hashes of a line's shingles; lambdas hold what is used twice."""
+    coded = F.array(F.encode(line, "UTF-32"))
+    hashes = F.transform(coded, lambda code: F.array_distinct(F.transform(_starts(F.length(line), SHINGLE), lambda i: _piece(code, i, SHINGLE))))
+    return hashes[0]
 
 
 def _alike(a: str, b: str, similarity: float) -> Column:
-    """Whether the sets of shingles of two lines are similar enough; lambdas hold what is used twice."""
-    hashes = lambda line: F.array_distinct(F.transform(_shingles(line), lambda x: F.xxhash64(x)))
-    sets = F.array(F.struct(hashes(a).alias("a"), hashes(b).alias("b")))
+    """Whether the sets of shingles of two lines are similar enough."""
+    sets = F.array(F.struct(_shingles(a).alias("a"), _shingles(b).alias("b")))
     enough = lambda x: F.exists(F.array(F.size(F.array_intersect(x.a, x.b))), lambda n: n >= similarity * (F.size(x.a) + F.size(x.b) - n))
     return F.exists(sets, enough)
 
@@ -40,53 +53,54 @@ def _alike(a: str, b: str, similarity: float) -> Column:
 def _lines(documents: DataFrame) -> DataFrame:
     """Every line that isn't blank, with its text's number, its place in the text and a hash of its characters."""
     rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_id"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    return rows.where(F.trim("line") != "").withColumn("line_id", F.xxhash64("line"))
+    return rows.where(F.col("line").rlike(r"\S")).withColumn("line_id", F.xxhash64("line"))
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """Each line's ``bands`` and ``sketch``, and the number ``n`` that its set of shingles doesn't exceed."""
-    pieces = lines.select("line_id", F.greatest(F.length("line") - (SHINGLE - 1), F.lit(1)).alias("n"), F.explode(_shingles("line")).alias("piece"))
-    pieces = pieces.select("line_id", "n", *(F.hash("piece", F.lit(r)).alias(f"h{r}") for r in range(ROWS)))
+    """Each distinct line's ``bands``, and how many ``times`` it stands in the corpus."""
+    pieces = lines.select("line_id", F.encode("line", "UTF-32").alias("code"), F.explode(_starts(F.length("line"), SPAN)).alias("i"))
+    pieces = pieces.select("line_id", "i", _piece(F.col("code"), F.col("i"), SPAN).alias("piece"))
+    pieces = pieces.select("line_id", "i", *(F.hash("piece", F.lit(r)).alias(f"h{r}") for r in range(ROWS)))
     least = [F.min(F.col(f"h{r}").bitwiseXOR(F.lit(mask))).alias(f"m{b * ROWS + r}") for b, mask in enumerate(MASKS) for r in range(ROWS)]
-    sketch = [F.bit_or(F.expr(f"if((h0 & {LONGS - 1}) = {k}, shiftleft(1L, shiftright(h0, 8) & 63), 0L)")).alias(f"s{k}") for k in range(LONGS)]
     bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
-    return pieces.groupBy("line_id").agg(F.max("n").alias("n"), *least, *sketch).select("line_id", bands.alias("bands"), F.struct("n", *(f"s{k}" for k in range(LONGS))).alias("sketch"))
-
-
-def _possible(a: str, b: str, similarity: float) -> Column:
-    """Whether two sketches differ in no more bits than sets of shingles that are similar enough can."""
-    differ = sum(F.bit_count(F.col(a)[f"s{k}"].bitwiseXOR(F.col(b)[f"s{k}"])) for k in range(LONGS))
-    return differ * (1 + similarity) <= (1 - similarity) * (F.col(a)["n"] + F.col(b)["n"]) + 1e-6
+    return pieces.groupBy("line_id").agg(F.count_if(F.col("i") == 0).alias("times"), *least).select("line_id", "times", bands.alias("bands"))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Those of the settled pairs (``a``, ``b``) whose lines are similar enough."""
-    ids = settle(pairs.select(F.col("a").alias("line_id")).union(pairs.select("b")).distinct(), "line-ids")
-    texts = lines.select("line_id", "line").join(sent_if_small(ids), "line_id").dropDuplicates(["line_id"])
+    ids = settle(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids")
+    texts = lines.select("line_id", "line").join(sent_if_small(ids), "line_id").distinct()
     both = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
-    return settle(both.where(_alike("a_line", "b_line", similarity)).select("a", "b"), "line-links")
+    links = settle(both.where(_alike("a_line", "b_line", similarity)).select("a", "b"), "line-links")
+    discard(ids)
+    return links
 
 
-def _components(lines: DataFrame, similarity: float) -> DataFrame:
+def _components(signatures: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The component (``node``, ``component``) of each line that is similar to another of its bands."""
-    signatures = settle(_signatures(lines), "line-signatures")
-    band = Window.partitionBy("band")
     banded = signatures.select("line_id", F.explode("bands").alias("band"))
-    shared = banded.select("band", "line_id", F.min("line_id").over(band).alias("a"), F.max("line_id").over(band).alias("z")).where("a != z")
-    met = settle(settle(shared.drop("z"), "line-bands").join(signatures.select("line_id", "sketch"), "line_id"), "line-band-sketches")
-    leaders = met.where("line_id = a").select("band", F.col("sketch").alias("a_sketch"))
-    first = met.where("line_id != a").join(leaders, "band").where(_possible("a_sketch", "sketch", similarity))
-    first = settle(first.select("a", F.col("line_id").alias("b")).distinct(), "line-pairs")
+    shared = banded.groupBy("band").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    shared = settle(shared, "line-bands")
+    # Most shared bands hold two lines, which are known already; the others' lines are looked up.
+    larger = settle(banded.join(sent_if_small(settle(shared.where("n > 2").select("band", "a"), "line-larger-bands")), "band"), "line-band-members")
+    first = shared.where("n = 2").select("a", "b").union(larger.where("line_id != a").select("a", "line_id")).distinct()
+    first = settle(first, "line-pairs")
     links = _verified(first, lines, similarity)
     groups = connected(links)
 
-    placed = met.join(groups, met.line_id == groups.node, "left").select("band", "line_id", "sketch", F.coalesce("component", "line_id").alias("component"))
-    apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band")
-    placed = settle(placed.join(apart, "band"), "line-open-bands")
-    side = lambda name: placed.select("band", F.col("line_id").alias(name), F.col("sketch").alias(f"{name}_sketch"), F.col("component").alias(f"{name}_component"))
-    both = side("a").join(side("b"), "band").where("a < b and a_component != b_component")
-    second = settle(both.where(_possible("a_sketch", "b_sketch", similarity)).select("a", "b").distinct().join(first, ["a", "b"], "left_anti"), "line-second-pairs")
-    return groups if second.isEmpty() else connected(links.union(_verified(second, lines, similarity)))
+    placed = larger.join(groups, larger.line_id == groups.node, "left").select("band", "line_id", F.coalesce("component", "line_id").alias("component"))
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
+    placed = settle(placed.join(main.select("band", "main"), "band"), "line-open-bands")
+    # Lines outside of a band's largest component meet all others, so that no component is paired with itself.
+    outside = placed.where("component != main").select("band", F.col("line_id").alias("x"), F.col("component").alias("x_component"))
+    both = outside.join(placed.select("band", "line_id", "component"), "band").where("x_component != component")
+    second = both.select(F.least("x", "line_id").alias("a"), F.greatest("x", "line_id").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
+    second = settle(second, "line-second-pairs")
+    if not second.isEmpty():
+        groups = connected(links.union(_verified(second, lines, similarity)))
+    discard(shared, larger, first, placed, second)
+    return groups
 
 
 def deduplicate_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -95,21 +109,22 @@ def deduplicate_lines(documents: DataFrame, similarity: float = 0.8) -> DataFram
     Needs ``doc_id`` and ``text``. Returns the same rows with two columns,
     ``kept_text`` and ``n_dropped`` (lines taken out); columns of these names
     are replaced. Lines end at ``\\n``; the first line of a component by
-    ``doc_id`` and place stays. Blank lines stay. A null text gives null; a
+    ``doc_id`` and place stays. Lines of nothing but white space stay, a carriage return included. A null text gives null; a
     text that loses every line becomes empty; rows with equal ``doc_id`` and
     text count as one document and keep the same lines.
     """
     lines = _lines(documents.select("doc_id", "text"))
-    place = F.struct("doc_id", "row_id", "at")
-    firsts = settle(lines.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("n")), "line-firsts")
-    groups = _components(lines, similarity)
-    grouped = firsts.join(groups, firsts.line_id == groups.node, "left").withColumn("component", F.coalesce("component", "line_id"))
-    kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("times")).where("times > 1")
-    repeated = settle(grouped.select("line_id", "component").join(kept, "component").select("line_id", "kept.row_id", "kept.at"), "line-repeats")
-    repeated = repeated.toDF("line_id", "kept_row", "kept_at")
-
-    dropped = lines.select("line_id", "row_id", "at").join(sent_if_small(repeated), "line_id").where("row_id != kept_row or at != kept_at")
+    signatures = settle(_signatures(lines), "line-signatures")
+    groups = _components(signatures, lines, similarity)
+    # Lines that stand once and are like no other stay wherever they are, so only the rest are placed.
+    grouped = signatures.join(groups, signatures.line_id == groups.node, "left").where("times > 1 or component is not null")
+    grouped = settle(grouped.select("line_id", F.coalesce("component", "line_id").alias("component")), "line-groups")
+    places = lines.select("line_id", "doc_id", "row_id", "at").join(sent_if_small(grouped), "line_id")
+    places = settle(places.select("component", F.struct("doc_id", "row_id", "at").alias("place")), "line-places")
+    firsts = settle(places.groupBy("component").agg(F.min("place").alias("first")), "line-firsts")
+    dropped = places.join(sent_if_small(firsts), "component").where("place != first").select("place.row_id", "place.at")
     dropped = settle(dropped.groupBy("row_id").agg(F.collect_set("at").alias("dropped")), "line-drops")
+    discard(signatures, grouped, places, firsts)
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_id")).join(sent_if_small(dropped, "dropped"), "row_id", "left")
     stays = F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("dropped", i))
     text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(stays, "\n"))

@@ -10,20 +10,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.session import scratch_dir
+from basketflow.session import remove_folder, scratch_dir
 
 
 def settle(df: DataFrame, purpose: str) -> DataFrame:
     """Write a result to the shared checkpoint folder and read it from there.
 
     Later jobs start from the written files, so a lost executor costs no more
-    than the tasks it was running. The files stay until the folder is cleaned
-    by its owner, because the returned DataFrame reads them lazily.
+    than the tasks it was running. The returned DataFrame reads the files
+    lazily, so they stay until ``discard`` removes them, or the folder's owner.
     """
     spark: SparkSession = df.sparkSession
     path = scratch_dir(spark, purpose)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    settled = spark.read.schema(df.schema).parquet(path)
+    settled.settled_at = path
+    return settled
+
+
+def discard(*settled: DataFrame) -> None:
+    """Remove the files of settled results that nothing reads any more."""
+    for df in settled:
+        remove_folder(df.sparkSession, df.settled_at)
 
 
 def hand_over_few_rows(spark: SparkSession, rows: int = 1000) -> None:

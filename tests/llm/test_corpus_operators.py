@@ -85,7 +85,7 @@ def test_lines_that_stay_are_the_first_of_their_kind(spark):
     kept, expected = [], defaultdict(list)
     for doc_id, at, line in every:
         own = pieces(line)
-        same = line.strip(" ") and any(line == other or len(own & theirs) >= 0.8 * len(own | theirs) for other, theirs in kept)
+        same = line.strip() and any(line == other or len(own & theirs) >= 0.8 * len(own | theirs) for other, theirs in kept)
         if not same:
             expected[doc_id].append(line)
             kept.append((line, own))
@@ -111,14 +111,15 @@ def test_lines_of_a_band_are_linked_as_by_comparing_all(spark):
         lines.add(" ".join(words))
     table = spark.createDataFrame([(i, line) for i, line in enumerate(sorted(lines))], "line_id long, line string").cache()
     sets, bands, links = {r.line_id: pieces(r.line) for r in table.collect()}, defaultdict(list), set()
-    for r in line_dedup._signatures(table).collect():
+    signatures = line_dedup._signatures(table).cache()
+    for r in signatures.collect():
         for band in r.bands:
             bands[band].append(r.line_id)
     for members in bands.values():
         links |= {(a, b) for a in members for b in members if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
     stars = {(min(m), b) for m in bands.values() for b in m} & links
     expected = groups_of(sets, links)
-    found = {r.node: r.component for r in line_dedup._components(table, 0.8).collect()}
+    found = {r.node: r.component for r in line_dedup._components(signatures, table, 0.8).collect()}
     assert groups_of(sets, stars) != expected
     assert {n: found.get(n, n) for n in sets} == expected
 
