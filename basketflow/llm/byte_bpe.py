@@ -24,7 +24,8 @@ from basketflow.llm.tables import batch
 
 #: How byte-level BPE splits text before merging: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 600_000
+#: Words and chunks whose ids a worker keeps; fewer where a compiled merge loop makes them quickly.
+REMEMBERED, REMEMBERED_QUICK = 600_000, 150_000
 
 _TWO_SPACES = re.compile(r"\s\s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -98,6 +99,7 @@ class ByteBpe:
 
     def encode(self, text: str, chunk_ids: Callable[[str], bytes] | None = None) -> np.ndarray:
         """Ids of a whole text; added tokens written out in the text become their own ids."""
+        limit = REMEMBERED_QUICK if chunk_ids else REMEMBERED
         chunk_ids, seen, out = chunk_ids or self._chunk, self._chunks, []
         for part in self._apart.split(text) if self._apart else [text]:
             if part in self.added:
@@ -106,16 +108,11 @@ class ByteBpe:
             for chunk in chunks(part):
                 if (ids := seen.get(chunk)) is None:
                     ids = chunk_ids(chunk)
-                    if len(seen) < REMEMBERED and len(chunk) < 64:
+                    if len(seen) < limit and len(chunk) < 64:
                         seen[chunk] = ids
                 out.append(ids)
         return np.frombuffer(b"".join(out), self.dtype)
 
-    def forget(self) -> None:
-        """Free the remembered words, for workers that go on to other tasks."""
-        self._words.clear()
-        self._chunks.clear()
-
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids; bytes that aren't UTF-8 become replacement characters."""
         return b"".join(map(self.strings.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -132,6 +129,11 @@ def load(definition: str) -> ByteBpe:
     return _loaded[key]
 
 
+def unload() -> None:
+    """Free the encoders and the words they remember, for workers that go on to other work."""
+    _loaded.clear()
+
+
 def ship(df: DataFrame, path: str) -> Callable[[], ByteBpe]:
     """Send the vocabulary file from the driver to the tasks; they call the result to get the encoder."""
     with open(path, encoding="utf-8") as file:

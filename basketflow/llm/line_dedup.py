@@ -17,12 +17,13 @@ from basketflow.llm.components import connected
 from basketflow.llm.tables import discard, sent_if_small, settle
 
 SHINGLE = 5
-#: Longer pieces are rarely shared by unlike lines of one language, so few bands bring such lines together.
-SPAN = 9
-#: At a similarity of 0.8 by shingles, lines share at least 0.67 of their longer pieces; then 97 % of the pairs meet, and 99.9 % at 0.9.
-BANDS, ROWS = 10, 3
+#: Signatures are made of longer pieces, which unlike lines of one language rarely share, so that one value is enough for a band.
+SPAN = 16
+#: Lines with a similarity of 0.8 by shingles share 0.47 or more of their longer pieces, also where their edits lie
+#: apart from each other; 99.4 % of such pairs meet in a band.
+BANDS = 8
 #: Orders the hashes anew for each band; multiples of the golden ratio spread evenly, so the orders differ from the first bits on.
-MASKS = [(band * 0x9E3779B9 & 0xFFFFFFFF) - (1 << 31) for band in range(BANDS)]
+MASKS = [(band * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF) - (1 << 63) for band in range(BANDS)]
 #: Bytes of a character in UTF-32, where a piece is found without reading what stands before it.
 WIDE = 4
 
@@ -58,11 +59,12 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def _signatures(lines: DataFrame) -> DataFrame:
     """Each distinct line's ``bands``, and how many ``times`` it stands in the corpus."""
-    pieces = lines.select("line_id", F.encode("line", "UTF-32").alias("code"), F.explode(_starts(F.length("line"), SPAN)).alias("i"))
+    # Encoded before the pieces are listed, so once for each line.
+    coded = lines.select("line_id", F.length("line").alias("length"), F.encode("line", "UTF-32").alias("code"))
+    pieces = coded.select("line_id", "code", F.explode(_starts(F.col("length"), SPAN)).alias("i"))
     pieces = pieces.select("line_id", "i", _piece(F.col("code"), F.col("i"), SPAN).alias("piece"))
-    pieces = pieces.select("line_id", "i", *(F.hash("piece", F.lit(r)).alias(f"h{r}") for r in range(ROWS)))
-    least = [F.min(F.col(f"h{r}").bitwiseXOR(F.lit(mask))).alias(f"m{b * ROWS + r}") for b, mask in enumerate(MASKS) for r in range(ROWS)]
-    bands = F.array(*(F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)))
+    least = [F.min(F.col("piece").bitwiseXOR(F.lit(mask))).alias(f"m{b}") for b, mask in enumerate(MASKS)]
+    bands = F.array(*(F.xxhash64(F.lit(b), f"m{b}") for b in range(BANDS)))
     return pieces.groupBy("line_id").agg(F.count_if(F.col("i") == 0).alias("times"), *least).select("line_id", "times", bands.alias("bands"))
 
 
@@ -70,9 +72,13 @@ def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFram
     """Those of the settled pairs (``a``, ``b``) whose lines are similar enough."""
     ids = settle(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids")
     texts = lines.select("line_id", "line").join(sent_if_small(ids), "line_id").distinct()
-    both = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
+    texts = settle(texts.select("line_id", "line", F.size(_shingles("line")).alias("n")), "line-texts")
+    side = lambda name, *more: texts.select(F.col("line_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in more))
+    # Sets of too unlike sizes can't be similar; their lines needn't meet.
+    sized = pairs.join(side("a", "n"), "a").join(side("b", "n"), "b").where(F.least("a_n", "b_n") >= similarity * F.greatest("a_n", "b_n"))
+    both = sized.select("a", "b").join(side("a", "line"), "a").join(side("b", "line"), "b")
     links = settle(both.where(_alike("a_line", "b_line", similarity)).select("a", "b"), "line-links")
-    discard(ids)
+    discard(ids, texts)
     return links
 
 
@@ -82,7 +88,8 @@ def _components(signatures: DataFrame, lines: DataFrame, similarity: float) -> D
     shared = banded.groupBy("band").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"), F.count("*").alias("n")).where("n > 1")
     shared = settle(shared, "line-bands")
     # Most shared bands hold two lines, which are known already; the others' lines are looked up.
-    larger = settle(banded.join(sent_if_small(settle(shared.where("n > 2").select("band", "a"), "line-larger-bands")), "band"), "line-band-members")
+    named = settle(shared.where("n > 2").select("band", "a"), "line-larger-bands")
+    larger = settle(banded.join(sent_if_small(named), "band"), "line-band-members")
     first = shared.where("n = 2").select("a", "b").union(larger.where("line_id != a").select("a", "line_id")).distinct()
     first = settle(first, "line-pairs")
     links = _verified(first, lines, similarity)
@@ -99,7 +106,7 @@ def _components(signatures: DataFrame, lines: DataFrame, similarity: float) -> D
     second = settle(second, "line-second-pairs")
     if not second.isEmpty():
         groups = connected(links.union(_verified(second, lines, similarity)))
-    discard(shared, larger, first, placed, second)
+    discard(shared, named, larger, first, placed, second)
     return groups
 
 

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.llm.byte_bpe import SPLIT, ByteBpe, ship
+from basketflow.llm.byte_bpe import SPLIT, ByteBpe, ship, unload
 from basketflow.llm.tables import batch, sent_if_small, settle
 
 #: Sources with a queue of their own, largest first; all others share one more queue.
@@ -52,7 +52,7 @@ def tokenize(documents: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
                 before.append(served.get(source, 0))
                 served[source] = before[-1] + sizes[-1]
             yield batch(schema, rows["doc_id"], sources, [part] * len(ids), before, sizes, [bpe.dtype.itemsize == 4] * len(ids), ids)
-        bpe.forget()
+        unload()
 
     chosen = documents.select("doc_id", "text", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"))
     return chosen.mapInArrow(run, "doc_id long, source string, part int, before long, n long, wide boolean, ids binary")

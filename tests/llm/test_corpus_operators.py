@@ -197,3 +197,11 @@ def test_each_speaker_is_the_assistant_once(spark):
 def test_similar_groups_and_lines_of_an_empty_table(spark):
     assert ngram_join.similar_groups(documents(spark, [])).count() == 0
     assert line_dedup.deduplicate_lines(documents(spark, [])).count() == 0
+
+
+def test_blank_lines_of_texts_with_carriage_returns_stay(spark):
+    """Lines are made up."""
+    texts = ["one line here\r\n\r\nanother line\r\n", "a third line\r\n\r\n \t\r\nanother line\r\n\r\nits end"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.kept_text for r in line_dedup.deduplicate_lines(table).collect()}
+    assert kept == {0: texts[0], 1: "a third line\r\n\r\n \t\r\n\r\nits end"}
