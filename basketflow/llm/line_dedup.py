@@ -58,27 +58,27 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """Each distinct line's ``bands``, and how many ``times`` it stands in the corpus."""
+    """Each distinct line's ``bands``, its number ``n`` of distinct shingles, and how many ``times`` it stands in the corpus."""
     # Encoded before the pieces are listed, so once for each line.
-    coded = lines.select("line_id", F.length("line").alias("length"), F.encode("line", "UTF-32").alias("code"))
-    pieces = coded.select("line_id", "code", F.explode(_starts(F.col("length"), SPAN)).alias("i"))
-    pieces = pieces.select("line_id", "i", _piece(F.col("code"), F.col("i"), SPAN).alias("piece"))
+    coded = lines.select("line_id", F.length("line").alias("length"), F.encode("line", "UTF-32").alias("code"), F.size(_shingles("line")).alias("n"))
+    pieces = coded.select("line_id", "code", "n", F.explode(_starts(F.col("length"), SPAN)).alias("i"))
+    pieces = pieces.select("line_id", "n", "i", _piece(F.col("code"), F.col("i"), SPAN).alias("piece"))
     least = [F.min(F.col("piece").bitwiseXOR(F.lit(mask))).alias(f"m{b}") for b, mask in enumerate(MASKS)]
     bands = F.array(*(F.xxhash64(F.lit(b), f"m{b}") for b in range(BANDS)))
-    return pieces.groupBy("line_id").agg(F.count_if(F.col("i") == 0).alias("times"), *least).select("line_id", "times", bands.alias("bands"))
+    return pieces.groupBy("line_id").agg(F.count_if(F.col("i") == 0).alias("times"), F.max("n").alias("n"), *least).select("line_id", "n", "times", bands.alias("bands"))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Those of the settled pairs (``a``, ``b``) whose lines are similar enough."""
-    ids = settle(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids")
-    texts = lines.select("line_id", "line").join(sent_if_small(ids), "line_id").distinct()
-    texts = settle(texts.select("line_id", "line", F.size(_shingles("line")).alias("n")), "line-texts")
-    side = lambda name, *more: texts.select(F.col("line_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in more))
+def _verified(pairs: DataFrame, signatures: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) whose lines are similar enough."""
+    size = lambda name: signatures.select(F.col("line_id").alias(name), F.col("n").alias(f"{name}_n"))
     # Sets of too unlike sizes can't be similar; their lines needn't meet.
-    sized = pairs.join(side("a", "n"), "a").join(side("b", "n"), "b").where(F.least("a_n", "b_n") >= similarity * F.greatest("a_n", "b_n"))
-    both = sized.select("a", "b").join(side("a", "line"), "a").join(side("b", "line"), "b")
+    sized = pairs.join(size("a"), "a").join(size("b"), "b").where(F.least("a_n", "b_n") >= similarity * F.greatest("a_n", "b_n"))
+    sized = settle(sized.select("a", "b"), "line-sized-pairs")
+    ids = settle(sized.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids")
+    texts = lines.select("line_id", "line").join(sent_if_small(ids), "line_id").distinct()
+    both = sized.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
     links = settle(both.where(_alike("a_line", "b_line", similarity)).select("a", "b"), "line-links")
-    discard(ids, texts)
+    discard(sized, ids)
     return links
 
 
@@ -92,7 +92,7 @@ def _components(signatures: DataFrame, lines: DataFrame, similarity: float) -> D
     larger = settle(banded.join(sent_if_small(named), "band"), "line-band-members")
     first = shared.where("n = 2").select("a", "b").union(larger.where("line_id != a").select("a", "line_id")).distinct()
     first = settle(first, "line-pairs")
-    links = _verified(first, lines, similarity)
+    links = _verified(first, signatures, lines, similarity)
     groups = connected(links)
 
     placed = larger.join(groups, larger.line_id == groups.node, "left").select("band", "line_id", F.coalesce("component", "line_id").alias("component"))
@@ -105,7 +105,7 @@ def _components(signatures: DataFrame, lines: DataFrame, similarity: float) -> D
     second = both.select(F.least("x", "line_id").alias("a"), F.greatest("x", "line_id").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
     second = settle(second, "line-second-pairs")
     if not second.isEmpty():
-        groups = connected(links.union(_verified(second, lines, similarity)))
+        groups = connected(links.union(_verified(second, signatures, lines, similarity)))
     discard(shared, named, larger, first, placed, second)
     return groups
 
