@@ -39,12 +39,18 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document consists of 400-byte strings that also start elsewhere, and a digest of the rest."""
+    """How much of each document consists of 400-byte strings that also start elsewhere, and a digest of the rest.
+
+    ``n_passage_words`` counts the words in passages of more than 50 words that stand elsewhere too, many of which are shorter than that.
+    """
+    documents = _table(spark, folder, "documents")
     runs = F.col("spans")
     removed = F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + run[1] - run[0])
-    return repeats.remove_repeats(_table(spark, folder, "documents"), length=400).select(
-        "doc_id", "n_bytes", removed.alias("n_removed"), F.size(runs).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    rows = repeats.remove_repeats(documents, length=400).select(
+        "text_id", "doc_id", "n_bytes", removed.alias("n_removed"), F.size(runs).cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+    rows = rows.join(repeats.passage_words(documents, words=50), "text_id", "left").drop("text_id")
+    return rows.withColumn("n_passage_words", F.coalesce("n_words", F.lit(0))).drop("n_words")
 
 
 def dialogue_perspectives(spark: SparkSession, folder: str) -> DataFrame:

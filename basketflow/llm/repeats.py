@@ -21,11 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from basketflow.llm.tables import batch, sent_if_small, settle
+from basketflow.llm.tables import batch, joined_where_listed, sent_if_small, settle
 from basketflow.llm.word_hashes import BYTE_CODES, SPACES, byte_classes, span_hashes
 
 #: Bytes whose hash makes an anchor, and positions looked at together.
@@ -111,8 +111,8 @@ def reaches(contexts: list[tuple[bytes, bytes]], length: int) -> list[tuple[int,
 
 
 def _occurrences(texts: DataFrame, length: int) -> DataFrame:
-    """The anchors of every text, with a hash of the anchor and one of all bytes that passages around it can cover."""
-    schema = pa.schema([("anchor", pa.int64()), ("context", pa.int64()), ("text_id", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int64())])
+    """The anchors of every text, with a hash of the anchor, one of all bytes that passages around it can cover, and how far these reach."""
+    schema = pa.schema([("anchor", pa.int64()), ("context", pa.int64()), ("text_id", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int64()), ("reach", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
@@ -122,11 +122,11 @@ def _occurrences(texts: DataFrame, length: int) -> DataFrame:
                 at = anchors(data, length)
                 if len(at):
                     hashes = span_hashes(data, BYTE_CODES, np.concatenate([at, np.maximum(at - (length - GRAM), 0)]), np.concatenate([at + GRAM, np.minimum(at + length, len(data))]))
-                    for column, values in zip(out, (hashes[: len(at)].view(np.int64), hashes[len(at) :].view(np.int64), np.full(len(at), text_id), np.full(len(at), doc_id), at)):
+                    for column, values in zip(out, (hashes[: len(at)].view(np.int64), hashes[len(at) :].view(np.int64), np.full(len(at), text_id), np.full(len(at), doc_id), at, np.minimum(length, len(data) - at))):
                         column.append(values)
             yield batch(schema, *map(np.concatenate, out))
 
-    return texts.mapInArrow(run, "anchor long, context long, text_id long, doc_id long, at long")
+    return texts.mapInArrow(run, "anchor long, context long, text_id long, doc_id long, at long, reach long")
 
 
 def _contexts(wanted: DataFrame, texts: DataFrame, length: int) -> DataFrame:
@@ -145,7 +145,8 @@ def _contexts(wanted: DataFrame, texts: DataFrame, length: int) -> DataFrame:
             yield batch(schema, *out)
 
     by_text = settle(wanted.groupBy("text_id", "doc_id").agg(F.collect_list(F.struct("anchor", "at")).alias("marks")), "repeat-marks")
-    return texts.join(sent_if_small(by_text, "marks"), ["text_id", "doc_id"]).select("text", "text_id", "marks").mapInArrow(run, "anchor long, text_id long, at long, after binary, before binary")
+    rows = joined_where_listed(texts, by_text, ["text_id", "doc_id"], lists="marks").select("text", "text_id", "marks")
+    return rows.mapInArrow(run, "anchor long, text_id long, at long, after binary, before binary")
 
 
 def _scanned(contexts: DataFrame, length: int) -> DataFrame:
@@ -182,21 +183,23 @@ def _scanned(contexts: DataFrame, length: int) -> DataFrame:
 def repeated_passages(documents: DataFrame, length: int = 400) -> DataFrame:
     """Every stretch of a text that is covered by strings of ``length`` bytes that also start elsewhere.
 
-    Takes ``doc_id`` and ``text``; returns ``text_id`` (Spark's ``xxhash64`` of
-    the text), ``begin`` and ``end`` in UTF-8 bytes. Stretches of one text may overlap.
+    Takes ``doc_id``, ``text`` and, if there is one, ``text_id``, a number for equal texts; returns ``text_id``
+    (else Spark's ``xxhash64`` of the text), ``begin`` and ``end`` in UTF-8 bytes. Stretches of one text may overlap.
     """
-    texts = documents.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text").where(F.octet_length("text") >= length).withColumn("text_id", F.xxhash64("text"))
+    text_id = F.col("text_id") if "text_id" in documents.columns else F.xxhash64("text")
+    texts = documents.where(F.octet_length("text") >= length).select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text", text_id.alias("text_id"))
     occurrences = settle(_occurrences(texts, length), "repeat-anchors")
     place = F.struct("text_id", "doc_id", "at")
     contexts = settle(occurrences.groupBy("anchor", "context").agg(F.min(place).alias("first"), F.max(place).alias("last")), "repeat-contexts")
     # Where all bytes around an anchor stand elsewhere too, passages reach to their ends.
     whole = occurrences.join(contexts.where("first != last").select("anchor", "context"), ["anchor", "context"])
-    whole = whole.select("text_id", F.greatest(F.col("at") - (length - GRAM), F.lit(0)).alias("begin"), (F.col("at") + length).alias("end"))
+    whole = whole.select("text_id", F.greatest(F.col("at") - (length - GRAM), F.lit(0)).alias("begin"), (F.col("at") + F.col("reach")).alias("end"))
     several = contexts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     wanted = contexts.join(several, "anchor").select("anchor", "first.text_id", "first.doc_id", "first.at")
     partly = _scanned(_contexts(wanted, texts, length), length)
     # Repeated rows have one doc_id, so their copies don't show above.
-    copied = texts.groupBy("text_id").agg(F.count("*").alias("n")).where("n > 1").select("text_id", F.lit(0).cast("long").alias("begin"), F.lit(1 << 62).alias("end"))
+    copied = texts.groupBy("text_id").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).cast("long").alias("end"))
+    copied = copied.where("n > 1").select("text_id", F.lit(0).cast("long").alias("begin"), "end")
     return whole.union(partly).union(copied)
 
 
@@ -241,7 +244,7 @@ def remove_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = documents.select("doc_id", F.xxhash64(text).alias("text_id"), text.alias("text"))
-    rows = rows.join(sent_if_small(_stretches(documents, length), "found"), "text_id", "left").select("doc_id", "text_id", "text", "found")
+    rows = joined_where_listed(rows, _stretches(documents, length), ["text_id"], "left", lists="found").select("doc_id", "text_id", "text", "found")
     schema = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()), ("spans", pa.list_(pa.list_(pa.int64())))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,8 +268,8 @@ def word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[starts], edges[1:][starts[:-1]]
 
 
-def _coded(documents: DataFrame) -> DataFrame:
-    """``doc_id`` (nulls last), ``row_id`` (one for rows of equal id and text) and ``code``, the text's words as codes."""
+def _coded(documents: DataFrame, row_id: Column) -> DataFrame:
+    """``doc_id`` (nulls last), ``row_id`` and ``code``, the text's words as codes."""
     schema = pa.schema([("doc_id", pa.int64()), ("row_id", pa.int64()), ("code", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,14 +277,28 @@ def _coded(documents: DataFrame) -> DataFrame:
             texts = (np.frombuffer(t.as_buffer(), np.uint8) for t in rows["text"])
             yield batch(schema, rows["doc_id"], rows["row_id"], [span_hashes(t, BYTE_CODES, *word_places(t)).astype("<u4").tobytes() for t in texts])
 
-    rows = documents.where("text != ''").select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_id"), "text")
+    rows = documents.where("text != ''").select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), row_id.alias("row_id"), "text")
     return rows.mapInArrow(run, "doc_id long, row_id long, code binary")
 
 
+def passage_words(documents: DataFrame, words: int = 50) -> DataFrame:
+    """How many words of each text lie in passages of more than ``words`` words that also stand elsewhere.
+
+    Takes ``doc_id`` and ``text``; returns ``text_id`` (Spark's ``xxhash64`` of
+    the text) and ``n_words`` for the texts that have such passages. White
+    space between the words doesn't matter; all occurrences count.
+    """
+    coded = _coded(documents, F.xxhash64("text")).select("doc_id", F.col("row_id").alias("text_id"), F.col("code").alias("text"))
+    # Matches may begin inside a code; only whole words count.
+    whole = lambda run: F.greatest(F.floor(run[1] / CODE) - F.ceil(run[0] / CODE), F.lit(0))
+    stretches = _stretches(coded, (words + 1) * CODE)
+    return stretches.select("text_id", F.aggregate("found", F.lit(0).cast("long"), lambda total, run: total + whole(run)).alias("n_words"))
+
+
 def _later_passages(documents: DataFrame, width: int) -> DataFrame:
     """Runs of words (``row_id``, ``runs``) covered by passages of ``width`` words that also stand earlier."""
     length = width * CODE
-    coded = _coded(documents)
+    coded = _coded(documents, F.xxhash64("doc_id", "text"))
     stretches = _stretches(coded.select(F.col("row_id").alias("doc_id"), F.col("code").alias("text")), length)
     schema = pa.schema([("passage", pa.int64()), ("doc_id", pa.int64()), ("row_id", pa.int64()), ("at", pa.int64())])
 
@@ -296,7 +313,7 @@ def _later_passages(documents: DataFrame, width: int) -> DataFrame:
                     column.append(values)
             yield batch(schema, *map(np.concatenate, out))
 
-    rows = coded.withColumn("text_id", F.xxhash64("code")).join(sent_if_small(stretches, "found"), "text_id").select("doc_id", "row_id", "code", "found")
+    rows = joined_where_listed(coded.withColumn("text_id", F.xxhash64("code")), stretches, ["text_id"], lists="found").select("doc_id", "row_id", "code", "found")
     places = settle(rows.mapInArrow(passages, "passage long, doc_id long, row_id long, at long"), "passage-places")
     place = F.struct("doc_id", "row_id", "at")
     firsts = places.groupBy("passage").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
@@ -321,7 +338,7 @@ def without_repeats(documents: DataFrame, words: int = 50) -> DataFrame:
     everything are left out; texts that were empty before stay.
     """
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_id"))
-    rows = rows.join(sent_if_small(_later_passages(documents, words + 1), "runs"), "row_id", "left").select("row", "runs")
+    rows = joined_where_listed(rows, _later_passages(documents, words + 1), ["row_id"], "left", lists="runs").select("row", "runs")
     fields = StructType([*rows.select("row").schema.fields, StructField("kept_text", StringType())])
 
     def keep(text: pa.Scalar, runs: list[list[int]] | None) -> str | None:

@@ -58,6 +58,31 @@ def sent_if_small(df: DataFrame, lists: str | None = None) -> DataFrame:
     return F.broadcast(df) if entries <= FEW else df
 
 
+#: Bits of the table that tells which keys may be listed, 8 MB. More keys than bits only mean that more rows are shuffled.
+BITS = 1 << 26
+
+
+def joined_where_listed(df: DataFrame, listed: DataFrame, on: list[str], how: str = "inner", lists: str | None = None) -> DataFrame:
+    """Join wide rows with a settled, narrow table that has entries for some of them.
+
+    A small table is sent to the rows. Otherwise both sides are shuffled, but
+    only the rows whose first key stands in a bit table of fixed size, which
+    every executor gets; the others surely have no entry. ``how`` is
+    ``inner`` or ``left``.
+    """
+    small = sent_if_small(listed, lists)
+    if small is not listed:
+        return df.join(small, on, how)
+    place = F.pmod(F.xxhash64(on[0]), F.lit(BITS))
+    bit = F.bitmap_bit_position(place)
+    tables = listed.groupBy(F.bitmap_bucket_number(place).alias("bit_table")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    known = F.coalesce(byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0, F.lit(False))
+    marked = df.withColumn("bit_table", F.bitmap_bucket_number(place)).join(F.broadcast(tables), "bit_table", "left").withColumn("listed", known).drop("bit_table", "bits")
+    found = marked.where("listed").drop("listed").join(listed, on, how)
+    return found if how == "inner" else found.unionByName(marked.where("not listed").drop("listed"), allowMissingColumns=True)
+
+
 def text_blocks(texts: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a text column into blocks of whole texts of about ``limit`` bytes.
 

@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
-from basketflow.llm import byte_bpe, license_templates, packing, repeats, simhash
+from basketflow.llm import byte_bpe, license_templates, packing, repeats, simhash, tables
 from basketflow.llm.queries import vocabulary_path
 from tests.llm.rows import documents, odd_texts, prose, repeated
 
@@ -111,6 +112,34 @@ def test_passages_of_over_fifty_words_stay_only_where_they_stand_first(spark):
     assert expected[1] == texts[0].split() and 16 not in expected and len(expected[19]) == 51 and expected[31] == ["x"]
 
 
+def test_words_in_repeated_passages_are_counted(spark):
+    """Compared with a search for every run of 51 words; all texts are made up."""
+    short, brief = prose(80, 51, "ab"), prose(81, 50, "cd")
+    texts = [f"{prose(82 + i, 9 + i)} {passage} {prose(90 + i, 7)}" for i, passage in enumerate([short, brief, short.replace(" ", "\n"), brief])]
+    texts += [short + " end", prose(99, 300), f"{prose(98, 5)} {prose(99, 300)} end", "so " * 200, prose(97, 70), None, ""]
+    table = repeated(spark, texts)
+    rows = [r.text for r in table.collect()]
+    places = Counter(tuple(words[at : at + 51]) for words in ((t or "").split() for t in rows) for at in range(len(words) - 50))
+    expected = {}
+    for text in filter(None, rows):
+        words = text.split()
+        covered = {k for at in range(len(words) - 50) if places[tuple(words[at : at + 51])] > 1 for k in range(at, at + 51)}
+        if covered:
+            expected[text] = len(covered)
+    found = table.select("text", F.xxhash64("text").alias("text_id")).distinct().join(repeats.passage_words(table), "text_id").where("n_words > 0")
+    assert {r.text: r.n_words for r in found.collect()} == expected
+
+
+def test_large_tables_of_repeats_are_joined_to_the_same_result(spark, monkeypatch):
+    """Once sent to the rows and once shuffled behind the table of bits."""
+    texts = [f"{prose(i, 20)} {prose(i % 7 + 100, 90)} {prose(i + 50, 9)}" if i % 3 else prose(i + 200, 90) for i in range(40)] + odd_texts()[:12]
+    table = repeated(spark, texts)
+    read = lambda: (sorted(map(repr, repeats.remove_repeats(table).collect())), sorted(map(repr, repeats.without_repeats(table).collect())))
+    sent = read()
+    monkeypatch.setattr(tables, "FEW", 0)
+    assert read() == sent
+
+
 def test_common_prefix_reaches_match_all_pairs():
     """Random contexts over two letters, so that many prefixes are shared."""
     rng = np.random.default_rng(5)
