@@ -22,6 +22,7 @@ from basketflow.llm import (
     token_alignment,
     toxicity,
 )
+from basketflow.llm.tables import hand_over_few_rows
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,6 +44,7 @@ def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
 
     ``n_passage_words`` counts the words in passages of more than 50 words that stand elsewhere too, many of which are shorter than that.
     """
+    hand_over_few_rows(spark)
     documents = _table(spark, folder, "documents")
     runs = F.col("spans")
     removed = F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + run[1] - run[0])
