@@ -4,8 +4,9 @@ MinHash signatures over pieces of ``SPAN`` characters are cut into bands. Lines
 that agree on a band are compared by the exact Jaccard similarity of their
 shingles, the pieces of ``SHINGLE`` characters that begin at each character (a
 shorter line is one shingle): first with the band's first line, then with all
-lines of the band in other components. Of each component the first line in the
-corpus stays.
+lines of the band in other components. Sketches of the shingles rule out most
+unlike pairs before their lines are read. Of each component the first line in
+the corpus stays.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ SPAN = 16
 BANDS = 8
 #: Orders the hashes anew for each band; multiples of the golden ratio spread evenly, so the orders differ from the first bits on.
 MASKS = [(band * 0x9E3779B97F4A7C15 & 0xFFFFFFFFFFFFFFFF) - (1 << 63) for band in range(BANDS)]
+#: A line's shingles set bits in so many 64-bit numbers.
+SKETCH = 16
 #: Bytes of a character in UTF-32, where a piece is found without reading what stands before it.
 WIDE = 4
 
@@ -58,27 +61,48 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """Each distinct line's ``bands``, its number ``n`` of distinct shingles, and how many ``times`` it stands in the corpus."""
+    """Each distinct line's ``bands``, and how many ``times`` it stands in the corpus."""
     # Encoded before the pieces are listed, so once for each line.
-    coded = lines.select("line_id", F.length("line").alias("length"), F.encode("line", "UTF-32").alias("code"), F.size(_shingles("line")).alias("n"))
-    pieces = coded.select("line_id", "code", "n", F.explode(_starts(F.col("length"), SPAN)).alias("i"))
-    pieces = pieces.select("line_id", "n", "i", _piece(F.col("code"), F.col("i"), SPAN).alias("piece"))
+    coded = lines.select("line_id", F.length("line").alias("length"), F.encode("line", "UTF-32").alias("code"))
+    pieces = coded.select("line_id", "code", F.explode(_starts(F.col("length"), SPAN)).alias("i"))
+    pieces = pieces.select("line_id", "i", _piece(F.col("code"), F.col("i"), SPAN).alias("piece"))
     least = [F.min(F.col("piece").bitwiseXOR(F.lit(mask))).alias(f"m{b}") for b, mask in enumerate(MASKS)]
     bands = F.array(*(F.xxhash64(F.lit(b), f"m{b}") for b in range(BANDS)))
-    return pieces.groupBy("line_id").agg(F.count_if(F.col("i") == 0).alias("times"), F.max("n").alias("n"), *least).select("line_id", "n", "times", bands.alias("bands"))
+    return pieces.groupBy("line_id").agg(F.count_if(F.col("i") == 0).alias("times"), *least).select("line_id", "times", bands.alias("bands"))
 
 
-def _verified(pairs: DataFrame, signatures: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose lines are similar enough."""
-    size = lambda name: signatures.select(F.col("line_id").alias(name), F.col("n").alias(f"{name}_n"))
-    # Sets of too unlike sizes can't be similar; their lines needn't meet.
-    sized = pairs.join(size("a"), "a").join(size("b"), "b").where(F.least("a_n", "b_n") >= similarity * F.greatest("a_n", "b_n"))
-    sized = settle(sized.select("a", "b"), "line-sized-pairs")
-    ids = settle(sized.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids")
+def _sketches(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """For the lines with these ids, a ``sketch``: the bits that the shingles' hashes set, and the number of shingles with repeats."""
+    coded = lines.join(sent_if_small(ids), "line_id").select("line_id", F.length("line").alias("length"), F.encode("line", "UTF-32").alias("code"))
+    hashes = coded.select("line_id", "length", "code", F.explode(_starts(F.col("length"), SHINGLE)).alias("i"))
+    hashes = hashes.select("line_id", "length", _piece(F.col("code"), F.col("i"), SHINGLE).alias("hash"))
+    bits = hashes.select("line_id", "length", F.pmod(F.shiftright("hash", 6), F.lit(SKETCH)).alias("part"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bit"))
+    parts = [F.bit_or(F.when(F.col("part") == k, F.col("bit")).otherwise(F.lit(0).cast("long"))).alias(f"b{k}") for k in range(SKETCH)]
+    sketches = bits.groupBy("line_id").agg(F.max("length").alias("length"), *parts)
+    count = F.greatest(F.col("length") - SHINGLE + 1, F.lit(1))
+    n_bits = sum((F.bit_count(f"b{k}") for k in range(SKETCH)), F.lit(0))
+    return sketches.select("line_id", F.struct(count.alias("n"), n_bits.alias("n_bits"), *(f"b{k}" for k in range(SKETCH))).alias("sketch"))
+
+
+def _may_be_alike(a: Column, b: Column, similarity: float) -> Column:
+    """False where two sketches prove that the lines aren't similar enough.
+
+    Each bit that only one line sets stands for at least one shingle that the
+    other lacks. Counting repeated shingles only raises the bound.
+    """
+    shared = sum((F.bit_count(a[f"b{k}"].bitwiseAND(b[f"b{k}"])) for k in range(SKETCH)), F.lit(0))
+    # n - (n_bits - shared) >= similarity * (n + other n_bits - shared), solved for the shared bits.
+    needed = lambda x, y: similarity * (x["n"] + y["n_bits"]) - x["n"] + x["n_bits"]
+    return shared * (1 + similarity) >= F.greatest(needed(a, b), needed(b, a)) - 1e-6
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Those of the settled pairs (``a``, ``b``) whose lines are similar enough."""
+    ids = settle(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids")
     texts = lines.select("line_id", "line").join(sent_if_small(ids), "line_id").distinct()
-    both = sized.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
+    both = pairs.join(texts.toDF("a", "a_line"), "a").join(texts.toDF("b", "b_line"), "b")
     links = settle(both.where(_alike("a_line", "b_line", similarity)).select("a", "b"), "line-links")
-    discard(sized, ids)
+    discard(ids)
     return links
 
 
@@ -92,21 +116,26 @@ def _components(signatures: DataFrame, lines: DataFrame, similarity: float) -> D
     larger = settle(banded.join(sent_if_small(named), "band"), "line-band-members")
     first = shared.where("n = 2").select("a", "b").union(larger.where("line_id != a").select("a", "line_id")).distinct()
     first = settle(first, "line-pairs")
-    links = _verified(first, signatures, lines, similarity)
+    ids = settle(first.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-shared-ids")
+    sketches = settle(_sketches(lines, ids), "line-sketches")
+    close = first.join(sketches.toDF("a", "a_sketch"), "a").join(sketches.toDF("b", "b_sketch"), "b")
+    close = settle(close.where(_may_be_alike(F.col("a_sketch"), F.col("b_sketch"), similarity)).select("a", "b"), "line-close-pairs")
+    links = _verified(close, lines, similarity)
     groups = connected(links)
 
     placed = larger.join(groups, larger.line_id == groups.node, "left").select("band", "line_id", F.coalesce("component", "line_id").alias("component"))
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
-    placed = settle(placed.join(main.select("band", "main"), "band"), "line-open-bands")
+    placed = settle(placed.join(main.select("band", "main"), "band").join(sketches, "line_id"), "line-open-bands")
     # Lines outside of a band's largest component meet all others, so that no component is paired with itself.
-    outside = placed.where("component != main").select("band", F.col("line_id").alias("x"), F.col("component").alias("x_component"))
-    both = outside.join(placed.select("band", "line_id", "component"), "band").where("x_component != component")
-    second = both.select(F.least("x", "line_id").alias("a"), F.greatest("x", "line_id").alias("b")).distinct().join(first, ["a", "b"], "left_anti")
+    outside = placed.where("component != main").select("band", F.col("line_id").alias("x"), F.col("component").alias("x_component"), F.col("sketch").alias("x_sketch"))
+    both = outside.join(placed.select("band", "line_id", "component", "sketch"), "band").where("x_component != component")
+    both = both.where(_may_be_alike(F.col("x_sketch"), F.col("sketch"), similarity))
+    second = both.select(F.least("x", "line_id").alias("a"), F.greatest("x", "line_id").alias("b")).distinct().join(close, ["a", "b"], "left_anti")
     second = settle(second, "line-second-pairs")
     if not second.isEmpty():
-        groups = connected(links.union(_verified(second, signatures, lines, similarity)))
-    discard(shared, named, larger, first, placed, second)
+        groups = connected(links.union(_verified(second, lines, similarity)))
+    discard(shared, named, larger, first, ids, sketches, close, placed, second)
     return groups
 
 
